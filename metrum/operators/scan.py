@@ -33,8 +33,14 @@ def assemble(scored: DataFrame, keys: tuple[str, ...] = ("path",), order: tuple[
 
 
 def score_tokens(looked_up: DataFrame) -> DataFrame:
-    """Add ``tstress``: the stress each token contributes to its file's sequence."""
-    return looked_up.withColumn("tstress", token_stress(F.col("word"), F.col("stress")))
+    """Add ``tstress``: the stress each token contributes to its file's sequence.
+
+    A ``guess`` column, when present, is used for tokens the dictionary missed.
+    """
+    stress = F.col("stress")
+    if "guess" in looked_up.columns:
+        stress = F.coalesce(stress, F.col("guess"))
+    return looked_up.withColumn("tstress", token_stress(F.col("word"), stress))
 
 
 def profile(silver: DataFrame, title: str = "filename", decode=None) -> DataFrame:
@@ -54,3 +60,34 @@ def reassembled_text(files: DataFrame) -> DataFrame:
     """
     text = F.array_join(words(clean_text(F.col("text"))), " ")
     return files.select("path", text.alias("text")).where(F.col("text") != "")
+
+
+def apply_guesses(looked_up: DataFrame, guesses: DataFrame, n_guesses: int,
+                  max_broadcast_rows: int | None = None) -> DataFrame:
+    """Add ``guess`` (the learned stress of the token's word) to looked-up tokens.
+
+    ``guesses`` holds one row per word (``word, guess``) and has been counted
+    (``n_guesses``).  A small table is broadcast.  A large one never meets
+    the tokens: the (file, word) pairs of unknown words are joined with it,
+    gathered into one small map per file, and that map is joined to the
+    tokens by file, which are already partitioned by file.  Tokens are thus
+    never shuffled by word, so a frequent word cannot skew the job.
+    """
+    from metrum.session import MAX_BROADCAST_ROWS
+
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if n_guesses <= limit:
+        return looked_up.join(F.broadcast(guesses), "word", "left")
+    from metrum.operators.unknown import unknown_per_file
+
+    pairs = unknown_per_file(looked_up).select("path", "word")
+    per_file = (
+        pairs.join(guesses, "word")
+        .groupBy("path")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "guess"))).alias("_guesses"))
+    )
+    return (
+        looked_up.join(per_file, "path", "left")
+        .withColumn("guess", F.try_element_at(F.col("_guesses"), F.col("word")))
+        .drop("_guesses")
+    )
