@@ -45,8 +45,9 @@ def validate_dictionary(spark: SparkSession, root: str, quarantine: str | None =
     the table goes to a fresh folder under the shared checkpoint folder.
     """
     target = quarantine or scratch_path(spark, "dictionary-quarantine")
-    lexicon.dictionary_faults(read_table(spark, root, "stress_lexicon")).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    rows = lexicon.dictionary_faults(read_table(spark, root, "stress_lexicon"))
+    rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def unknown_words(spark: SparkSession, root: str, min_size: int = 1) -> DataFrame:
