@@ -30,11 +30,6 @@ def file_tokens(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFram
     )
 
 
-def _lookup_side(dictionary: DataFrame, key: str, value: str, broadcast: bool) -> DataFrame:
-    side = dictionary.select(F.col("dictWord").alias(key), F.col("stress").alias(value))
-    return F.broadcast(side) if broadcast else side
-
-
 def lookup_stress(
     toks: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -43,20 +38,23 @@ def lookup_stress(
     ``dictionary`` must hold one row per ``dictWord`` (see
     ``sources.lexicon.load_dictionary``), so every token keeps exactly one
     row.  The token as written is looked up first, then its lookup word;
-    ``source`` says which matched.
+    ``source`` says which matched.  Both lookups join the same plan, so the
+    dictionary is read and broadcast once.
     """
-    broadcast = dictionary.count() <= max_broadcast_rows
-    by_token = _lookup_side(dictionary, "_token_key", "_token_stress", broadcast)
-    by_word = _lookup_side(dictionary, "_word_key", "_word_stress", broadcast)
-    joined = toks.join(by_token, F.col("token") == F.col("_token_key"), "left").join(
-        by_word, F.col("word") == F.col("_word_key"), "left"
+    side = dictionary.select(F.col("dictWord").alias("_key"), F.col("stress").alias("_stress"))
+    if dictionary.count() <= max_broadcast_rows:
+        side = F.broadcast(side)
+    by_token, by_word = side.alias("_t"), side.alias("_w")
+    joined = toks.join(by_token, F.col("token") == F.col("_t._key"), "left").join(
+        by_word, F.col("word") == F.col("_w._key"), "left"
     )
-    source = F.when(F.col("_token_stress").isNotNull(), "token").when(
-        F.col("_word_stress").isNotNull(), "word"
+    token_stress_, word_stress = F.col("_t._stress"), F.col("_w._stress")
+    source = F.when(token_stress_.isNotNull(), "token").when(word_stress.isNotNull(), "word")
+    return joined.select(
+        *[toks[c] for c in toks.columns],
+        F.coalesce(token_stress_, word_stress).alias("stress"),
+        source.alias("source"),
     )
-    return joined.withColumn("stress", F.coalesce("_token_stress", "_word_stress")).withColumn(
-        "source", source
-    ).drop("_token_key", "_token_stress", "_word_key", "_word_stress")
 
 
 def token_stress(word: Column, stress: Column) -> Column:
