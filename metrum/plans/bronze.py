@@ -94,7 +94,7 @@ def batch_run_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) of the expected rows for the jobs above.
 
 SCAN_BATCH_SQL = "WITH" + FILES_SQL + "\nSELECT path, filename, text FROM files WHERE batch_id = '20230414093012'"
 

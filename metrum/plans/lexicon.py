@@ -130,7 +130,7 @@ def append_dictionary(spark: SparkSession, bronze: DataFrame, dictionary_path: s
     return append_guesses(spark, learned, dictionary_path)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) of the expected rows for the jobs above.
 
 DICTIONARY_FROM_LINES_SQL = """
 SELECT split_part(value, ',', 1) AS dictWord, split_part(value, ',', 2) AS stress FROM model_output

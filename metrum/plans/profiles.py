@@ -114,7 +114,7 @@ def mds_stress_majorization(spark: SparkSession, root: str, seed: int = 0) -> Da
     return mds.stress_majorization_map(gold(spark, root), seed)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) of the expected rows for the jobs above.
 
 def _density(pattern: str) -> str:
     return f"CAST(len(regexp_extract_all(stress, '{pattern}')) AS DOUBLE) / nullif(length(stress), 0)"

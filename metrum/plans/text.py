@@ -88,7 +88,7 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
     return counted.withColumn("coverage", F.try_divide(F.col("n_known"), F.col("n_words")).cast("double"))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# SQL (DuckDB dialect) of the expected rows stating what the jobs above return, over
 # the tables registered as views under their own names.  Tests compare the
 # Spark jobs with it.
 

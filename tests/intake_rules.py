@@ -1,4 +1,4 @@
-"""Plain-Python statement of the upload intake rules, used as a brute-force reference."""
+"""Plain-Python statement of the upload intake rules, used as a brute-force check."""
 
 from __future__ import annotations
 

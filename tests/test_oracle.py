@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives exactly the rows the SQL states, on two data folders."""
+"""Every job with expected-rows SQL gives exactly the rows the SQL states, on two data folders."""
 
 from __future__ import annotations
 
@@ -23,12 +23,12 @@ CASES = [(module, name) for module, names in JOBS for name in names]
 
 
 @pytest.mark.parametrize("module, name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, module, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_root, module, name):
     assert_same(getattr(module, name)(spark, odd_root), odd_root, getattr(module, f"{name.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("module, name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_on_small_tables(spark, small_root, module, name):
+def test_matches_expected_sql_on_small_tables(spark, small_root, module, name):
     assert_same(getattr(module, name)(spark, small_root), small_root, getattr(module, f"{name.upper()}_SQL"))
 
 
