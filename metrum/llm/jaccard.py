@@ -167,17 +167,17 @@ def set_families(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return connected_components(signed.select(F.col("set").alias("a"), head.alias("b"))).toDF("set", "family")
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``set``, ``component``, ``n_links`` of the sets that have families.
 
     ``sets`` names a document of each set (``doc_id``, ``text_key``), the number
-    of its ``copies`` and ``n_shingles``.  A family beyond ``BLOCK_SHINGLES`` is
+    of its ``copies`` and ``n_shingles``.  A family beyond ``block_shingles`` is
     cut into blocks, and each pair of blocks is compared in a task of its own,
     which returns one row per set, never the pairs.
     """
     families = set_families(docs, n, percent)
     members = sets.join(families, "set")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
     texts = docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("k"), "text")
     dealt = (
@@ -203,7 +203,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataF
     )
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are split at ASCII white space, with A-Z lower-cased.  A text with
@@ -221,7 +221,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
         ).select("set", "one.*", "first_id", "copies", "n_shingles")
     )
-    linked = sets.join(linked_sets(docs, sets, n, percent), "set", "left").select(
+    linked = sets.join(linked_sets(docs, sets, n, percent, block_shingles), "set", "left").select(
         "set", "first_id", F.coalesce("component", "set").alias("component"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )

@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrum.llm.folds import in_fold, labelled_texts
 from metrum.llm.words import mix, text_chunks, words_of
 from metrum.sources.tables import read_table
 
 BUCKETS = 1 << 18
 FACTORS = 4
 CHI_SQUARE = 15.0
-# Labelled texts the model is fitted on at most: the ones with the smallest hash.
+# Labelled texts the model is fitted on at most: those whose ids have the smallest hash.
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
 # Byte classes a word is read without: ASCII punctuation, so that "word," and "word" are one term.
@@ -92,23 +93,20 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.raw(rows)[0], -30, 30)))
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
-    """Fit the model on ``text`` and ``label`` (0 or 1; other rows are left out).
+def train(labelled: DataFrame) -> FactorizationMachine:
+    """Fit the model on ``doc_id``, ``text`` and ``label`` (0 or 1), a bounded number of rows.
 
-    At most ``max_rows`` texts are used, chosen by a hash of the text, and only
-    their hashed terms reach the place where the model is fitted.  Without any
-    label the model scores 0.5.
+    Only hashed terms reach the place where the model is fitted, once for each
+    id.  Without rows the model scores 0.5.
     """
-    pick = (
-        labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-        .withColumn("turn", F.xxhash64("text")).orderBy("turn", "label").limit(max_rows)
-    )
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.record_batch([pa.array(list(hashed_terms(b["text"])), pa.list_(pa.int64())), b["label"]], ["terms", "label"])
+            yield pa.record_batch([b["doc_id"], pa.array(list(hashed_terms(b["text"])), pa.list_(pa.int64())), b["label"]], ["doc_id", "terms", "label"])
 
-    rows = pick.select("text", "label").mapInArrow(reduce, "terms array<bigint>, label int").toArrow()
+    kind = labelled.schema["doc_id"].dataType.simpleString()
+    reduced = labelled.select("doc_id", "text", "label").mapInArrow(reduce, f"doc_id {kind}, terms array<bigint>, label int")
+    rows = reduced.groupBy("doc_id").agg(F.min(F.struct("terms", "label")).alias("r")).orderBy("doc_id").select("r.*").toArrow()
     model = FactorizationMachine()
     if len(rows):
         terms = rows["terms"].combine_chunks()
@@ -134,18 +132,6 @@ def toxicity(text: str | Column, model: FactorizationMachine) -> Column:
     return score(text)
 
 
-def fold_labels(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents outside the held-out fold (by CRC-32 of the id)."""
-    known = labels.where(F.col(label).isNotNull() & ~in_fold("doc_id", folds, held_out))
-    return docs.select("doc_id", "text").join(known.select("doc_id", F.col(label).alias("label")), "doc_id").select("text", "label")
-
-
-def in_fold(doc_id: str | Column, folds: int, fold: int) -> Column:
-    """Whether a document belongs to a fold; one without an id belongs to none."""
-    name = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
-    return F.coalesce(F.crc32(name.cast("binary")) % folds == fold, F.lit(False))
-
-
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
     return docs.where(toxicity(docs["text"], model) < threshold)
@@ -154,6 +140,7 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float =
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document by a model that has not seen the held-out third's labels."""
     docs = read_table(spark, root, "documents")
-    model = train(fold_labels(docs, read_table(spark, root, "labels"), "toxic", 3, 1))
+    labels = read_table(spark, root, "labels").where(~in_fold("doc_id", 3, 1))
+    model = train(labelled_texts(docs, labels, "toxic", MAX_TRAINING_ROWS))
     scored = docs.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

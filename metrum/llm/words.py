@@ -98,3 +98,12 @@ def shingles_of(words: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + words[i:len(words) - n + 1 + i]
     return mix(rolled, n)
+
+
+def rolling_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each run of ``n`` words, at the same cost for every ``n``; none if there are fewer."""
+    if len(words) < n:
+        return words[:0]
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(_BASE, len(words)), out=sums[1:])
+    return (sums[n:] - sums[:-n]) * _power(pow(_BASE, -1, 2**64), len(words))[:len(words) - n + 1]
