@@ -29,7 +29,7 @@ DEPTH = 5
 MIN_SHARE = 5e-6
 MIN_DIVERGENCE = 20.0  # nats gained over the shorter context on the whole training text
 SMOOTHING = 6.0
-# Words with more than this part of all tokens are looked up in memory: at most so many exist.
+# At most so many words, the most frequent ones, are looked up in memory.
 FREQUENT_WORDS = 500_000
 _SPACE, _END, _START = 32, 10, 11
 END_TOKEN = int(mix(np.array([1], np.uint64), 99).view(np.int64)[0])
@@ -181,6 +181,18 @@ def grow_tree(counts: DataFrame) -> SuffixTree:
     return SuffixTree(contexts)
 
 
+def least_frequency(words: DataFrame, most: int) -> float:
+    """A number of occurrences that at most ``most`` of ``words`` reach (within a twelfth of the lowest such number)."""
+    level = F.floor(8 * F.log2("seen")).alias("level")
+    reached = 0
+    levels = sorted(words.groupBy(level).count().collect(), reverse=True)
+    for level, n in levels:
+        reached += n
+        if reached > most:
+            return 2 ** ((level + 1) / 8)
+    return 0.0
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row of ``docs`` by models learned from the texts of ``training``.
 
@@ -194,7 +206,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tree = grow_tree(counts)
     words = counts.where("kind = 'w'").select(F.col("code").alias("word"), F.col("n").alias("seen"))
     total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("seen") * FREQUENT_WORDS > total).orderBy("word").toArrow()
+    frequent = words.where(F.col("seen") >= least_frequency(words, FREQUENT_WORDS)).orderBy("word").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((tree, frequent["word"].to_numpy(), frequent["seen"].to_numpy()))
     log_all = float(np.log10(total + distinct + 1))
     others = [c for c in docs.columns if c != "text"]
