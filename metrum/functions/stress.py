@@ -36,7 +36,7 @@ def foot_densities(stress: Column) -> list[Column]:
 
 def is_valid_stress(stress: Column) -> Column:
     """True when the string holds only 0, 1 and 2 (the empty string is valid)."""
-    return stress.rlike("^[012]*$")
+    return ~stress.rlike("[^012]")
 
 
 def phoneme_stress(phonemes: Column) -> Column:

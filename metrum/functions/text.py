@@ -47,7 +47,3 @@ def lookup_word(token: Column) -> Column:
 def words(clean: Column) -> Column:
     """Array of lookup words of a cleaned text, in reading order."""
     return F.transform(tokens(clean), lookup_word)
-
-
-def has_ascii_letter(text: Column) -> Column:
-    return text.rlike("[A-Za-z]")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrum.functions.paths import title_from_uri
@@ -14,11 +13,6 @@ from metrum.functions.stress import BARRIER, DENSITY_COLUMNS, FEET, FOOT_NAMES,
 # dactyl, spondee.
 DEFAULT_PATTERNS = ("01", "10", "001", "100", "11")
 
-# Strings over the stress alphabet used to detect patterns that can match
-# without consuming a character.
-_PROBES = ("", "0", "1", "2", "9", "00", "01", "10", "11", "12", "21", "19", "91", "010", "101", "0129")
-
-
 def gold_rows(silver: DataFrame) -> DataFrame:
     """``filename, stress, title, dens_*`` for every distinct (filename, stress)."""
     distinct = silver.select("filename", "stress").distinct()
@@ -27,22 +21,12 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     )
 
 
-def check_patterns(patterns) -> list[str]:
-    """Validate a caller's pattern list: non-empty, compilable, never matching nothing."""
-    patterns = list(patterns)
-    if not patterns:
-        raise ValueError("pattern list is empty")
-    for p in patterns:
-        if not isinstance(p, str) or p == "":
-            raise ValueError(f"pattern {p!r} matches the empty string")
-        try:
-            compiled = re.compile(p)
-        except re.error:
-            continue  # Java syntax Python does not know; Spark validates it
-        for probe in _PROBES:
-            if any(m.start() == m.end() for m in compiled.finditer(probe)):
-                raise ValueError(f"pattern {p!r} can match the empty string")
-    return patterns
+def count_matches(text: Column, pattern: str) -> Column:
+    """Matches of ``pattern`` from left to right without overlap; the query fails if one of them is empty."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    empty = F.lit("").rlike(pattern) | F.array_contains(found, "")
+    failure = F.raise_error(F.lit(f"pattern {pattern!r} can match the empty string"))
+    return F.when(empty, failure).otherwise(F.size(found)).cast("long")
 
 
 def pattern_densities(silver: DataFrame, patterns=DEFAULT_PATTERNS) -> DataFrame:
@@ -51,10 +35,12 @@ def pattern_densities(silver: DataFrame, patterns=DEFAULT_PATTERNS) -> DataFrame
     Matches are counted left to right without overlap by the JVM regex
     engine, one compiled pattern per literal, with no Python in the loop.
     """
-    patterns = check_patterns(patterns)
+    patterns = list(patterns)
+    if not patterns or not all(isinstance(p, str) and p for p in patterns):
+        raise ValueError("name at least one pattern, and none that is empty")
     stress = F.col("stress")
     per_pattern = F.array(
-        *[F.struct(F.lit(p).alias("pattern"), F.regexp_count(stress, F.lit(p)).cast("long").alias("matches"))
+        *[F.struct(F.lit(p).alias("pattern"), count_matches(stress, p).alias("matches"))
           for p in patterns]
     )
     exploded = silver.select("filename", "stress").distinct().select(

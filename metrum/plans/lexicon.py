@@ -75,16 +75,19 @@ def estimator_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return est.accuracy(dictionary(spark, root))
 
 
-def guesses(looked_up: DataFrame, training: DataFrame) -> DataFrame:
+def guesses(looked_up: DataFrame, training: DataFrame, min_size: int = 1, estimate=est.estimate) -> DataFrame:
     """Materialised ``word, guess`` for every unknown word that gets a guess.
 
     Computed once and stored, so the dictionary append and the silver rows
-    see exactly the same guesses.
+    see exactly the same guesses.  ``estimate`` guesses (None: nothing is
+    guessed); files with fewer than ``min_size`` distinct unknown words are not
+    learned from.
     """
-    words = materialize(gather_words(unknown_per_file(looked_up)).select("word"))
-    if words.isEmpty():
+    words = materialize(gather_words(unknown_per_file(looked_up, min_size)).select("word"))
+    if estimate is None or words.isEmpty():
+        words = words.limit(0)
         return words.select("word", F.lit(None).cast("string").alias("guess"))
-    guessed = est.estimate(words, training).where(F.col("stress").isNotNull())
+    guessed = estimate(words, training).where(F.col("stress").isNotNull())
     return materialize(guessed.select("word", F.col("stress").alias("guess")))
 
 

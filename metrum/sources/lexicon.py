@@ -108,7 +108,7 @@ def dictionary_faults(raw: DataFrame) -> DataFrame:
         .when(stress.isNull(), "null_stress")
         .when(word == "", "empty_word")
         .when(~is_valid_stress(stress), "bad_stress")
-        .when(~word.rlike("^[a-z']*$"), "unmatchable")
+        .when(word.rlike("[^a-z']"), "unmatchable")
         .when(word == LINE_MARK, "marker")
     )
     return (
