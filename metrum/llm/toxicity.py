@@ -45,7 +45,7 @@ class FactorizationMachine:
     def __init__(self, buckets: int = BUCKETS, factors: int = FACTORS, seed: int = 1):
         self.bias = 0.0
         self.weights = np.zeros(buckets, np.float32)
-        self.known = np.ones(buckets, bool)
+        self.known = np.zeros(buckets, bool)
         self.vectors = np.random.default_rng(seed).normal(0, 0.02, (buckets, factors)).astype(np.float32)
 
     def raw(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
