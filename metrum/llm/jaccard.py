@@ -1,9 +1,8 @@
 """Link documents whose sets of word n-grams are similar, exactly and at scale.
 
 1. A document's n-grams are dealt into numbered parts by hash.  Two sets that
-   are similar enough differ in fewer n-grams than there are parts, so at least
-   one part is equal in both: the hashes of the parts are signatures that no
-   similar pair can miss.
+   are similar enough differ in so few n-grams that some part is equal in both:
+   the hashes of the parts are signatures by which similar sets meet.
 2. Sets that share signatures, directly or through others, form a family.
    Families, cut into blocks where they are large, are compared by inverted
    index lists.  A list is skipped outside the positions of sets of a fitting
@@ -13,7 +12,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from metrum.session import materialize
 from metrum.sources.tables import read_table
 
 BLOCK_SHINGLES = 1_000_000
+# Counters for finding common n-grams; their number is fixed, whatever the data.
+COUNTERS, COUNTER_BLOCKS = 1 << 22, 1024
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -41,37 +44,88 @@ def set_id(shingles: np.ndarray) -> int:
     return int((mix(shingles, 1).sum(dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)) if len(shingles) else 0
 
 
+@cache
 def _parts(smallest: int, percent: int) -> tuple[int, int, int]:
-    """Of a size class: its end, its number of parts, and how many of them two similar sets must share.
+    """Of a size class: its end, its number of parts, and how many parts may be passed over.
 
     Similar sets of sizes s <= l have l <= s / t and differ in at most
-    s (1 - t) / t n-grams; each spoils one part at most.
+    s (1 - t) / t n-grams; each spoils one part at most, so with more parts than
+    that some are equal for certain.  In larger sets many differences meet in
+    the same part, and fewer parts do: as n-grams are dealt by hash, the chance
+    that no equal part is left, even with half of them passed over, is kept
+    under one in a billion for sets right at the threshold.
     """
     end = smallest * 100 // percent + 1
     differ = (end - 1) * (100 - percent) // percent
-    shared = 1 + differ * 3 // 20
-    return end, differ + shared, shared
+    certain = differ + 1 + differ * 3 // 20
+    for parts in range(1, certain):
+        if parts * math.log1p(-math.exp(-differ / parts) / 2) < math.log(1e-9):
+            return end, parts, parts // 2
+    return end, certain, certain - differ - 1
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
+    """Which of ``COUNTERS`` hash slots hold n-grams that stand in unusually many documents.
+
+    A slot is common if its count lies ten standard deviations above what evenly
+    spread n-grams would give.  Tasks count in fixed-size arrays, which are summed
+    block by block, so nothing grows with the number of distinct n-grams.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting = np.zeros(COUNTERS, np.uint32), []
+        for b in batches:
+            for s in shingle_sets(b["text"], n):
+                waiting.append(s)
+                if len(waiting) == 4096:
+                    counts += np.bincount(_slots(np.concatenate(waiting)), minlength=COUNTERS).astype(np.uint32)
+                    waiting = []
+        if waiting:
+            counts += np.bincount(_slots(np.concatenate(waiting)), minlength=COUNTERS).astype(np.uint32)
+        if counts.any():
+            rows = [block.tobytes() for block in counts.reshape(COUNTER_BLOCKS, -1)]
+            yield pa.record_batch([pa.array(np.arange(COUNTER_BLOCKS), pa.int32()), pa.array(rows, pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for block, counts in zip(b["block"].to_pylist(), b["counts"].to_pylist()):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        if sums:
+            yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["block", "counts"])
+
+    schema = "block int, counts binary"
+    total = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.int64)
+    for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        total[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    usual = np.median(total)
+    return (total > usual + 10 * np.sqrt(usual + 1)).ravel()
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Hashes of the parts of a set, for its own size class and the next smaller one."""
     if not len(shingles):
         return shingles
     classes, smallest = [], 1
     while smallest <= len(shingles):
-        end, parts, shared = _parts(smallest, percent)
-        classes, smallest = [*classes[-1:], (smallest, parts, shared)], end
+        end, parts, spare = _parts(smallest, percent)
+        classes, smallest = [*classes[-1:], (smallest, parts, spare)], end
     sums = np.zeros(len(shingles) + 1, np.uint64)
     np.cumsum(mix(shingles, 2), out=sums[1:])
+    rare = np.concatenate([[0], np.cumsum(~common[_slots(shingles)])])
     out = []
-    for smallest, parts, shared in classes:
+    for smallest, parts, spare in classes:
         edges = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
         edges = np.concatenate([[0], edges, [len(shingles)]])
-        # Parts of one n-gram or none are often equal by chance; the others suffice if few are such.
-        telling = np.diff(edges) > 1
-        if parts - telling.sum() >= shared:
-            telling[:] = True
-        part = np.flatnonzero(telling)
+        # Parts of one n-gram or none, or of common ones only, are often equal in
+        # unrelated sets.  They are passed over as far as a similar set is found without them.
+        size, some_rare = np.diff(edges), np.diff(rare[edges]) > 0
+        choices = ((size > 1) & some_rare, some_rare, size > 0, size >= 0)
+        part = np.flatnonzero(next(c for c in choices if parts - c.sum() <= spare))
         out.append(mix(sums[edges[part + 1]] - sums[edges[part]] + part.astype(np.uint64), smallest))
     return np.concatenate(out)
 
@@ -152,13 +206,14 @@ def measured_sets(docs: DataFrame, n: int) -> DataFrame:
 
 def set_families(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``set``, ``family``: sets that share signatures, directly or through others; lone sets are left out."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids, found = [], []
             for s in shingle_sets(b["text"], n):
                 ids.append(set_id(s))
-                found.append(signatures(s, percent).view(np.int64))
+                found.append(signatures(s, percent, common.value).view(np.int64))
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["set", "signatures"])
 
     signed = docs.select("text").mapInArrow(sign, "set bigint, signatures array<bigint>")
