@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from metrum.session import materialize
 
+EDGES_PER_FILE = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``a``, ``b``: long) with the smallest node it reaches.
@@ -38,4 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = materialize(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        # A pass never adds edges, so a small graph needs few files.
+        following = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+        edges = materialize(following.coalesce(now[0] // EDGES_PER_FILE + 1))
