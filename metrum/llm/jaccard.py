@@ -204,21 +204,41 @@ def measured_sets(docs: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(measure, f"doc_id {doc_type}, text_key bigint, n_shingles bigint, set bigint")
 
 
+def _meetings(signatures: np.ndarray, sets: np.ndarray) -> list[pa.Array]:
+    """``set``, ``signature``, ``peer`` for the signatures of a batch, so that no signature is sent on twice.
+
+    Sets that meet within the batch are linked at once with the smallest of them,
+    their ``peer``; only that one goes on to meet the sets of other batches.  So a
+    signature that very many sets share has one row per batch.
+    """
+    order = np.lexsort((sets, signatures))
+    signatures, sets = signatures[order], sets[order]
+    first = np.append(True, signatures[1:] != signatures[:-1])[:len(sets)]
+    heads = sets[first][np.cumsum(first) - 1]
+    met = np.unique(np.stack([sets, heads], 1)[sets != heads], axis=0)
+    # Links need no meeting place, so theirs are spread evenly.
+    spread = mix(met.view(np.uint64)[:, 0] ^ mix(met.view(np.uint64)[:, 1]))
+    return [
+        pa.array(np.concatenate([sets[first], met[:, 0]])),
+        pa.array(np.concatenate([signatures[first], spread]).view(np.int64)),
+        pa.array(np.concatenate([sets[first], met[:, 1]]), mask=np.arange(first.sum() + len(met)) < first.sum()),
+    ]
+
+
 def set_families(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``set``, ``family``: sets that share signatures, directly or through others; lone sets are left out."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids, found = [], []
+            owners, found = [], [np.zeros(0, np.uint64)]
             for s in shingle_sets(b["text"], n):
-                ids.append(set_id(s))
-                found.append(signatures(s, percent, common.value).view(np.int64))
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["set", "signatures"])
+                found.append(signatures(s, percent, common.value))
+                owners.append(np.full(len(found[-1]), set_id(s)))
+            yield pa.record_batch(_meetings(np.concatenate(found), np.concatenate([np.zeros(0, int), *owners])), ["set", "signature", "peer"])
 
-    signed = docs.select("text").mapInArrow(sign, "set bigint, signatures array<bigint>")
-    signed = signed.select("set", F.explode("signatures").alias("signature"))
-    head = F.min("set").over(Window.partitionBy("signature"))
+    signed = docs.select("text").mapInArrow(sign, "set bigint, signature bigint, peer bigint")
+    head = F.coalesce("peer", F.min("set").over(Window.partitionBy("signature")))
     return connected_components(signed.select(F.col("set").alias("a"), head.alias("b"))).toDF("set", "family")
 
 
