@@ -10,6 +10,19 @@ from metrum.session import materialize
 EDGES_PER_FILE = 200_000
 
 
+def _join_nodes(rows: DataFrame, nodes: DataFrame, edges: int) -> DataFrame:
+    """Join ``rows`` with what ``nodes`` says of their node ``a``; ``n`` is a node's number of rows.
+
+    A node may hold a large share of all rows, too many for one task.  Nodes with
+    over a thousandth of the ``edges`` number 2,000 at most, as each edge has two
+    ends, so they are broadcast and their rows stay where they are.
+    """
+    busy = F.col("n") * 1000 > edges
+    hubs = F.broadcast(nodes.where(busy))
+    rest = rows.join(hubs.select("a"), "a", "left_anti").join(nodes.where(~busy), "a")
+    return rows.join(hubs, "a").unionByName(rest)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``a``, ``b``: long) with the smallest node it reaches.
 
@@ -35,11 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         state = tuple(now)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("a", "m"))
+        large = _join_nodes(both.where("b > a"), least, now[0]).select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = _join_nodes(large, least, now[0]).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # A pass never adds edges, so a small graph needs few files.
         following = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
         edges = materialize(following.coalesce(now[0] // EDGES_PER_FILE + 1))
