@@ -18,9 +18,10 @@ def _join_nodes(rows: DataFrame, nodes: DataFrame, edges: int) -> DataFrame:
     ends, so they are broadcast and their rows stay where they are.
     """
     busy = F.col("n") * 1000 > edges
-    hubs = F.broadcast(nodes.where(busy))
-    rest = rows.join(hubs.select("a"), "a", "left_anti").join(nodes.where(~busy), "a")
-    return rows.join(hubs, "a").unionByName(rest)
+    # An outer join, as an anti join would be moved below the stored step and compute it once more.
+    marked = rows.join(F.broadcast(nodes.where(busy).withColumnRenamed("m", "hub_m").drop("n")), "a", "left")
+    rest = marked.where("hub_m is null").select("a", "b").join(nodes.where(~busy), "a").select("a", "b", "m")
+    return marked.where("hub_m is not null").select("a", "b", F.col("hub_m").alias("m")).unionByName(rest)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
