@@ -102,35 +102,27 @@ def title_collisions(silver: DataFrame) -> DataFrame:
     )
 
 
-def _grams_of_length(s, n: int):
-    """All substrings of length ``n`` of ``s``, left to right (empty when shorter)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(s) - n + 1, F.lit(1)))
-    grams = F.transform(starts, lambda i: F.substring(s, i, n))
-    return F.filter(grams, lambda g: F.length(g) == n)
-
-
 def stress_ngram_counts(silver: DataFrame, max_n: int = 4) -> DataFrame:
     """Every barrier-free stress n-gram (n = 1..max_n), overlapping, with counts.
 
-    Each sequence's n-grams are listed and sorted inside its row, marking the
-    first of each run, so one aggregate gives both the total occurrences and
-    the number of sequences holding the n-gram.  The aggregate has at most
-    ``3 + 9 + ... + 3**max_n`` keys and combines map-side.
+    Each position of a sequence gives the longest n-gram that starts there,
+    counted per sequence before any shuffle; the shorter n-grams are its
+    beginnings.  So a sequence of any length sends on at most ``4**max_n`` rows.
     """
     if max_n < 1:
         raise ValueError("max_n must be at least 1")
-    s = F.col("stress")
-    grams = F.flatten(F.array(*[_grams_of_length(s, n) for n in range(1, max_n + 1)]))
-    clean = F.filter(grams, lambda g: ~g.contains(BARRIER))
-    seqs = silver.select("filename", "stress").distinct().select(F.array_sort(clean).alias("g"))
-    marked = seqs.select(F.inline(F.transform(
-        "g", lambda x, i: F.struct(x.alias("ngram"), F.coalesce(x != F.get(F.col("g"), i - 1), F.lit(True)).alias("first"))
-    )))
-    return marked.groupBy("ngram").agg(
-        F.length("ngram").alias("n"),
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count(F.when(F.col("first"), 1)).alias("n_files"),
+    seqs = silver.select("filename", "stress").distinct().select(
+        F.monotonically_increasing_id().alias("seq"), F.split("stress", "").alias("s")
+    )
+    at = seqs.select("seq", "s", F.posexplode("s").alias("i", "first"))
+    longest = F.concat_ws("", "first", *[F.get("s", F.col("i") + k) for k in range(1, max_n)])
+    starts = at.groupBy("seq", longest.alias("longest")).agg(F.count(F.lit(1)).alias("times"))
+    beginnings = F.array(*[F.struct(F.lit(n).alias("n"), F.substring("longest", 1, n).alias("ngram")) for n in range(1, max_n + 1)])
+    grams = starts.select("seq", "times", F.inline(beginnings)).where(
+        (F.length("ngram") == F.col("n")) & ~F.contains("ngram", F.lit(BARRIER))
     )
+    per_seq = grams.groupBy("seq", "ngram", "n").agg(F.sum("times").alias("times"))
+    return per_seq.groupBy("ngram", "n").agg(F.sum("times").alias("occurrences"), F.count(F.lit(1)).alias("n_files"))
 
 
 def density_quantiles(gold: DataFrame, qs=(0.1, 0.25, 0.5, 0.75, 0.9), accuracy: int = 10000) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrum.functions.text import LINE_MARK
+from metrum.functions.stress import BARRIER
+from metrum.functions.text import LINE_MARK, clean_text, lookup_word, tokens
 from metrum.operators import estimate as est
-from metrum.operators.scan import assemble, score_tokens
-from metrum.operators.tokens import file_tokens, lookup_stress
-from metrum.operators.unknown import unknown_per_file
-from metrum.session import scratch_path
+from metrum.operators.scan import score_tokens
+from metrum.operators.tokens import file_tokens, is_unknown, lookup_stress
+from metrum.session import materialize, scratch_path
 from metrum.sources.bronze import batch_files, latest_files, latest_versions
 from metrum.sources.tables import read_table
 from metrum.plans.lexicon import UNKNOWN_SQL, estimate_sql
@@ -54,43 +54,46 @@ def latest_file_versions(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(bronze(spark, root))
 
 
-def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, root: str, lg_k: int = 15) -> DataFrame:
     """``batch_id, n_files, distinct_words``: files with words and an estimate of distinct words per batch.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) are built
-    per task and merged, so a batch of any size costs one small state.
+    HyperLogLog sketches of ``2**lg_k`` bytes (0.5% standard error) are built
+    per task and merged, so a batch of any size costs one small state.  Each
+    file gives its distinct words once; its first one also counts the file.
     """
-    toks = file_tokens(latest_files(bronze(spark, root)), keep=("path", "batch_id"))
-    words = toks.where(F.col("word") != LINE_MARK)
-    return words.groupBy("batch_id").agg(
-        F.count_distinct("path").alias("n_files"),
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+    found = F.transform(tokens(clean_text(F.col("text"))), lookup_word)
+    words = F.array_remove(F.array_distinct(found), LINE_MARK)
+    files = latest_files(bronze(spark, root)).select("batch_id", F.posexplode(words).alias("i", "word"))
+    return files.groupBy("batch_id").agg(
+        F.count_if(F.col("i") == 0).alias("n_files"), F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words")
     )
 
 
 def batch_run_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: files, files scored, tokens, barriers, unknown words and words the guesser can place."""
+    """Per batch: files, files scored, tokens, barriers, unknown words and words the guesser can place.
+
+    One pass over the tokens counts them per batch and unknown word (null for
+    the known ones); everything else comes from that small table.
+    """
     files = latest_files(bronze(spark, root))
     training = dictionary(spark, root)
-    looked = lookup_stress(file_tokens(files, keep=("path", "batch_id")), training)
-    scanned = assemble(score_tokens(looked), keys=("path", "batch_id"))
-    per_batch_files = files.groupBy("batch_id").agg(F.count(F.lit(1)).alias("files"))
-    scored = scanned.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.sum("n_tokens").cast("long").alias("tokens"),
-        F.sum("n_barriers").cast("long").alias("barriers"),
-    )
-    unknown = unknown_per_file(looked, keys=("path", "batch_id")).select("batch_id", "word").distinct()
-    guessed = est.estimate(unknown.select("word").distinct(), training).select("word", "stress")
-    words = unknown.join(guessed, "word", "left").groupBy("batch_id").agg(
+    scored = score_tokens(lookup_stress(file_tokens(files, keep=("path", "batch_id")), training))
+    unknown = F.when(is_unknown(F.col("word"), F.col("stress")), F.col("word"))
+    counts = materialize(scored.groupBy("batch_id", unknown.alias("word")).agg(
+        F.count_if(F.col("pos") == 0).alias("scored"),  # every scored file has one first token
+        F.count(F.lit(1)).alias("tokens"),
+        F.sum(F.regexp_count("tstress", F.lit(BARRIER))).alias("barriers"),
+    ))
+    totals = counts.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in ("scored", "tokens", "barriers")])
+    words = counts.where("word is not null").select("batch_id", "word")
+    guessed = est.estimate(words.select("word").distinct(), training).select("word", "stress")
+    words = words.join(guessed, "word", "left").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("unknown"), F.count("stress").alias("guessed")
     )
-    return (
-        per_batch_files.join(scored, "batch_id", "left").join(words, "batch_id", "left")
-        .select(
-            "batch_id", "files",
-            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("scored", "tokens", "barriers", "unknown", "guessed")],
-        )
+    per_batch_files = files.groupBy("batch_id").agg(F.count(F.lit(1)).alias("files"))
+    return per_batch_files.join(totals, "batch_id", "left").join(words, "batch_id", "left").select(
+        "batch_id", "files",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("scored", "tokens", "barriers", "unknown", "guessed")],
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,11 +31,28 @@ def test_every_pair_is_found_over_several_blocks(spark):
     for metric, distance in far.items():
         got = {(r[0], r[1]): round(r[2], 9) for r in pair_distances(gold, metric, rows_per_block=9).collect()}
         assert got == {(a[5], b[5]): round(distance(a, b), 9) for a, b in itertools.combinations(rows, 2)}
-    got = {(r[0], r[1]): r[2] for r in nearest(gold, 3, rows_per_block=9).collect()}
-    for a in rows:
-        best = sorted((b for b in rows if b is not a), key=lambda b: (far["manhattan"](a, b), b[5]))
-        assert round(far["manhattan"](a, next(b for b in rows if b[5] == got[a[5], 1])), 9) == round(far["manhattan"](a, best[0]), 9)
-    assert len(got) == 3 * len(rows)
+
+
+def test_nearest_profiles_equal_brute_force(spark):
+    rng = random.Random(3)
+    grid = [tuple(rng.randrange(4) / 10 for _ in range(5)) for _ in range(120)]
+    spread = [tuple(rng.random() ** 4 for _ in range(5)) for _ in range(250)]
+    rows = [(*p, f"t{i % 37:02}") for i, p in enumerate([*grid, *spread, *[(0.0,) * 5] * 60, (9.0, 0.0, 0.0, 0.0, 0.0)])]
+
+    def far(a, b):
+        d = 0.0
+        for x, y in zip(a[:5], b[:5]):
+            d += abs(x - y)
+        return d
+
+    want = []
+    for i, a in enumerate(rows):
+        best = sorted((far(a, b), b[5], b[:5]) for j, b in enumerate(rows) if j != i)[:4]
+        want += [(a[5], r, title, d) for r, (d, title, _) in enumerate(best, 1)]
+    assert sorted(map(tuple, nearest(spark.createDataFrame(rows, GOLD), 4).collect())) == sorted(want)
+    assert nearest(spark.createDataFrame(rows[:3], GOLD), 4).count() == 6
+    assert nearest(spark.createDataFrame(rows[:1], GOLD), 4).count() == 0
+    assert nearest(spark.createDataFrame([], GOLD), 4).count() == 0
 
 
 def test_a_damaged_archive_is_no_archive():
