@@ -17,6 +17,7 @@ from metrum.operators.similarity import nearest, pair_distances
 from metrum.plans.intake import intake
 from metrum.plans.jobs import store_gold, text_job
 from metrum.sources.archives import archive_members
+from metrum.streaming.common import read_store, replace_batches
 from metrum.streaming.text import incremental_text_job, streaming_unknown_words
 from tests.helpers import BRONZE, DICTIONARY, T0
 
@@ -119,6 +120,15 @@ def test_a_revision_without_words_empties_its_batch(spark, scratch):
     assert gold() == [] and unknown() == []
 
 
+def test_a_cut_off_write_loses_nothing(spark, scratch):
+    store, schema = f"{scratch}/store", "path string, batch_id string"
+    rows = lambda *paths: spark.createDataFrame([(p, "b1") for p in paths], schema)
+    replace_batches(rows("a", "b"), store, ["b1", "b2"])
+    replace_batches(rows("a"), store, ["b1"])  # as if the second half had not been written
+    replace_batches(rows("a", "b", "c"), store, ["b1"])  # the same micro-batch, repeated
+    assert sorted(r["path"] for r in read_store(spark, store, schema).collect()) == ["a", "b", "c"]
+
+
 def test_text_job_on_a_folder_with_and_without_an_estimator(spark, scratch):
     texts = {"b1/x.txt": "the zorbling cat", "b1/y.txt": "merrily above"}
     for name, text in texts.items():
