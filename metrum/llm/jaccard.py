@@ -1,8 +1,9 @@
 """Link documents whose sets of word n-grams are similar, exactly and at scale.
 
 1. A document's n-grams are dealt into numbered parts by hash.  Two sets that
-   are similar enough differ in so few n-grams that some part is equal in both:
-   the hashes of the parts are signatures by which similar sets meet.
+   are similar enough differ in fewer n-grams than there are parts, so some
+   part is equal in both: the hashes of the parts are signatures by which every
+   similar pair meets.
 2. Sets that share signatures, directly or through others, form a family.
    Families, cut into blocks where they are large, are compared by inverted
    index lists.  A list is skipped outside the positions of sets of a fitting
@@ -12,9 +13,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,24 +43,18 @@ def set_id(shingles: np.ndarray) -> int:
     return int((mix(shingles, 1).sum(dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)) if len(shingles) else 0
 
 
-@cache
 def _parts(smallest: int, percent: int) -> tuple[int, int, int]:
     """Of a size class: its end, its number of parts, and how many parts may be passed over.
 
     Similar sets of sizes s <= l have l <= s / t and differ in at most
-    s (1 - t) / t n-grams; each spoils one part at most, so with more parts than
-    that some are equal for certain.  In larger sets many differences meet in
-    the same part, and fewer parts do: as n-grams are dealt by hash, the chance
-    that no equal part is left, even with half of them passed over, is kept
-    under one in a billion for sets right at the threshold.
+    s (1 - t) / t n-grams; each spoils one part at most.  Parts are passed over
+    by what they hold, and the equal ones may be just those, so no more are
+    passed over than are equal for certain, less one.
     """
     end = smallest * 100 // percent + 1
     differ = (end - 1) * (100 - percent) // percent
-    certain = differ + 1 + differ * 3 // 20
-    for parts in range(1, certain):
-        if parts * math.log1p(-math.exp(-differ / parts) / 2) < math.log(1e-9):
-            return end, parts, parts // 2
-    return end, certain, certain - differ - 1
+    spare = differ * 3 // 20
+    return end, differ + 1 + spare, spare
 
 
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:

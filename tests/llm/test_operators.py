@@ -59,6 +59,18 @@ def test_similar_documents_equal_brute_force(docs, rows, n, percent, block):
     assert Counter(tuple(r) for r in got.collect()) == brute.similar_documents(rows, n, percent)
 
 
+@pytest.mark.parametrize("percent, added", [(85, 0.12), (85, 0.17), (80, 0.12), (80, 0.24)])
+def test_a_copy_with_added_text_meets_a_text_that_stands_in_many_documents(percent, added):
+    # All n-grams of the text are common, as it has many exact copies; the added ones are rare.
+    rng = np.random.default_rng(6)
+    for size in (100, 400, 1000, 5000, 20_000):
+        text, own = (np.unique(rng.integers(0, 2**64, n, np.uint64)) for n in (size, int(added * size)))
+        common = np.zeros(jaccard.COUNTERS, bool)
+        common[jaccard._slots(text)] = True
+        copy = np.union1d(text, own)
+        assert len(np.intersect1d(jaccard.signatures(text, percent, common), jaccard.signatures(copy, percent, common))), size
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = jaccard.keep_one_of_each(docs)
     assert kept.columns == docs.columns
