@@ -151,6 +151,20 @@ def test_benchmark_passages_and_their_places(spark):
     assert decontamination.drop_contaminated(table, items.limit(0)).count() == 5
 
 
+def test_a_benchmark_of_many_parts_is_found_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 7)
+    words = [f"w{i}" for i in range(60)]
+    rows = [("long", " ".join(words)), ("short", "just this"), (None, "item without id")]
+    items = spark.createDataFrame(rows, "item_id string, text string")
+    texts = [" ".join(words[i:i + 13]) for i in range(48)] + [" ".join(words[:12]), "a just this b item without id", "item without id"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = table.select("doc_id", decontamination.item_passages("text", items, part_chars=100).alias("p")).orderBy("doc_id").collect()
+    assert [(r["p"]["n_hit"], r["p"]["items"]) for r in found] == [(13, ["long"])] * 48 + [(0, []), (5, ["short"]), (3, [])]
+    assert len(found[49]["p"]["spans"]) == 2
+    large = spark.createDataFrame([("x", "other words " * 90_000), ("y", "just this " * 110_000)], "item_id string, text string")
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(table, items.union(large)).collect()] == [48]
+
+
 def test_toxicity_on_unseen_texts(spark):
     # Made-up texts: "blarg" stands for an insult.
     rng = random.Random(2)
