@@ -1,11 +1,11 @@
-"""Find passages that repeat across documents with sparse suffix arrays.
+"""Find passages that repeat across documents by sparse suffixes.
 
 Of all suffixes of a document only those are kept that start at a minimiser:
 the smallest word k-gram hash among all k-grams of a passage-long window.  Equal
 windows have equal minimisers, so two copies of a passage always keep a suffix
-at the same place.  Kept suffixes are sorted by their minimiser; each carries
-the windows that reach to its left and right, and those equal to a neighbour's
-tell how far the match extends.
+at the same place.  Kept suffixes meet by the hash of their minimiser; each
+carries the windows whose minimiser it is, and those that another document has
+too, grouped by their hash, tell how far the match extends.
 """
 
 from __future__ import annotations
