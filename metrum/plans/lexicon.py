@@ -91,13 +91,17 @@ def guesses(looked_up: DataFrame, training: DataFrame, min_size: int = 1, estima
     return materialize(guessed.select("word", F.col("stress").alias("guess")))
 
 
-def silver_with_guesses(spark: SparkSession, root: str, max_broadcast_rows: int | None = None) -> DataFrame:
-    """``path, text, stress``: silver rows where unknown words take a guessed stress."""
+def guessed_tokens(spark: SparkSession, root: str, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Scored tokens of all bronze files, where unknown words take a stress guessed from the dictionary."""
     training = dictionary(spark, root)
     looked = lookup_stress(file_tokens(bronze_files(spark, root)), training)
     learned = guesses(looked, training)
-    with_guesses = apply_guesses(looked, learned, learned.count(), max_broadcast_rows)
-    return assemble(score_tokens(with_guesses)).select("path", "text", "stress")
+    return score_tokens(apply_guesses(looked, learned, learned.count(), max_broadcast_rows))
+
+
+def silver_with_guesses(spark: SparkSession, root: str, max_broadcast_rows: int | None = None) -> DataFrame:
+    """``path, text, stress``: silver rows where unknown words take a guessed stress."""
+    return assemble(guessed_tokens(spark, root, max_broadcast_rows)).select("path", "text", "stress")
 
 
 def append_guesses(spark: SparkSession, learned: DataFrame, dictionary_path: str) -> DataFrame:
@@ -227,13 +231,20 @@ ESTIMATE_STRESS_SQL = (
     TEXT_PIPELINE_SQL + UNKNOWN_SQL + estimate_sql("unknown") + "\nSELECT word, n, stress FROM guessed"
 )
 
-SILVER_WITH_GUESSES_SQL = (
+GUESSED_TOKENS_SQL = (
     TEXT_PIPELINE_SQL + UNKNOWN_SQL + estimate_sql("unknown")
+    + """,
+told AS (
+  SELECT l.path, l.pos, l.word, CASE WHEN l.word = 'nnn' THEN '9' ELSE coalesce(l.stress, g.stress, '9') END AS stress
+  FROM looked l LEFT JOIN guessed g ON l.word = g.word
+)"""
+)
+
+SILVER_WITH_GUESSES_SQL = (
+    GUESSED_TOKENS_SQL
     + """
-SELECT l.path, string_agg(l.word, ' ' ORDER BY l.pos) AS text,
-       string_agg(CASE WHEN l.word = 'nnn' THEN '9' ELSE coalesce(l.stress, g.stress, '9') END, '' ORDER BY l.pos)
-         AS stress
-FROM looked l LEFT JOIN guessed g ON l.word = g.word GROUP BY l.path"""
+SELECT path, string_agg(word, ' ' ORDER BY pos) AS text, string_agg(stress, '' ORDER BY pos) AS stress
+FROM told GROUP BY path"""
 )
 
 ESTIMATOR_ACCURACY_SQL = (
