@@ -42,6 +42,6 @@ def apply_model(words: DataFrame, model_factory: Callable[[], Callable[[str], It
                     continue
                 out_words.append(word)
                 out_stress.append(stress)
-            yield pd.DataFrame({"dictWord": out_words, "stress": out_stress})
+            yield pd.DataFrame({"dictWord": out_words, "stress": out_stress}, dtype=object)
 
     return words.select("word").mapInPandas(run, "dictWord string, stress string")
