@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrum.functions.paths import title_from_uri
-from metrum.operators import mds, profile, similarity
+from metrum.operators import clusters, mds, profile, similarity
 from metrum.sources.tables import read_table
 
 
@@ -104,6 +104,11 @@ def similarity_map(spark: SparkSession, root: str) -> DataFrame:
     return mds.classical_map(gold(spark, root))
 
 
+def profile_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """``title, dens_*, cluster``: all stored profiles in ``k`` families of similar rhythm."""
+    return clusters.profile_clusters(gold(spark, root), k)
+
+
 def mds_manhattan(spark: SparkSession, root: str) -> DataFrame:
     """``title, x, y``: landmark scaling of the Manhattan profile distances."""
     return mds.landmark_map(gold(spark, root), "manhattan")

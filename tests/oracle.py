@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "bronze_texts", "uploads", "stress_lexicon", "pronunciations",
-    "model_output", "silver_scans", "gold_profiles",
+    "model_output", "silver_scans", "gold_profiles", "text_catalog",
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from metrum.plans import bronze, intake, lexicon, profiles, text, verse
+from metrum.plans import bronze, catalog, intake, lexicon, profiles, text, verse
 from tests.oracle import assert_same
 
 JOBS = [
@@ -16,6 +16,7 @@ JOBS = [
     (profiles, ["gold_from_silver", "title_from_path", "pattern_search", "feature_vectors", "first_profiles",
                 "dominant_foot", "batch_foot_summary", "title_collisions", "stress_ngram_counts",
                 "manhattan_distances", "euclidean_distances", "nearest_profiles", "distances_to_title"]),
+    (catalog, ["foot_profile_by_language", "fiction_contrast"]),
     (verse, ["passages_by_rhythm", "verse_meter"]),
     (intake, ["content_type_gate", "landing_keys"]),
     (bronze, ["scan_batch", "validate_bronze", "latest_file_versions", "batch_run_report"]),
