@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrum.functions.paths import title_from_uri
@@ -13,6 +13,9 @@ from metrum.functions.stress import BARRIER, DENSITY_COLUMNS, FEET, FOOT_NAMES,
 # dactyl, spondee.
 DEFAULT_PATTERNS = ("01", "10", "001", "100", "11")
 
+# Length of the stress strings on which patterns are tried out.
+_TRIED = 5
+
 def gold_rows(silver: DataFrame) -> DataFrame:
     """``filename, stress, title, dens_*`` for every distinct (filename, stress)."""
     distinct = silver.select("filename", "stress").distinct()
@@ -21,12 +24,28 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     )
 
 
+def refuse_empty_matches(spark: SparkSession, patterns: list[str]) -> None:
+    """Fail if one of ``patterns`` matches the empty string anywhere in a short stress string.
+
+    This is decided by Java's regular expressions on all strings of up to ``_TRIED``
+    stresses, before any data is read.
+    """
+    tried = [""]
+    for _ in range(_TRIED):
+        tried += [s + d for s in tried[-(4 ** (len(tried[-1]))):] for d in "0129"]
+    strings = F.explode(F.split(F.lit(",".join(tried)), ",")).alias("s")
+    empty = [F.bool_or(F.array_contains(F.regexp_extract_all("s", F.lit(p), F.lit(0)), "") | ((F.col("s") == "") & F.col("s").rlike(p))) for p in patterns]
+    found = spark.range(1).select(strings).agg(*(e.alias(str(i)) for i, e in enumerate(empty))).first()
+    for p, is_empty in zip(patterns, found):
+        if is_empty:
+            raise ValueError(f"pattern {p!r} can match the empty string")
+
+
 def count_matches(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` from left to right without overlap; the query fails if one of them is empty."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.lit("").rlike(pattern) | F.array_contains(found, "")
     failure = F.raise_error(F.lit(f"pattern {pattern!r} can match the empty string"))
-    return F.when(empty, failure).otherwise(F.size(found)).cast("long")
+    return F.when(F.array_contains(found, ""), failure).otherwise(F.size(found)).cast("long")
 
 
 def pattern_densities(silver: DataFrame, patterns=DEFAULT_PATTERNS) -> DataFrame:
@@ -38,6 +57,7 @@ def pattern_densities(silver: DataFrame, patterns=DEFAULT_PATTERNS) -> DataFrame
     patterns = list(patterns)
     if not patterns or not all(isinstance(p, str) and p for p in patterns):
         raise ValueError("name at least one pattern, and none that is empty")
+    refuse_empty_matches(silver.sparkSession, patterns)
     stress = F.col("stress")
     per_pattern = F.array(
         *[F.struct(F.lit(p).alias("pattern"), count_matches(stress, p).alias("matches"))

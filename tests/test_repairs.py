@@ -58,7 +58,8 @@ def test_nearest_profiles_equal_brute_force(spark):
 
 def test_a_damaged_archive_is_no_archive():
     # Made-up bytes: a gzip header, then a broken deflate stream.
-    assert archive_members(bytes.fromhex("1f8b0800000000000003") + b"\xff" * 64) == ("not_archive", [])
+    status, members = archive_members(bytes.fromhex("1f8b0800000000000003") + b"\xff" * 64)
+    assert (status, list(members)) == ("not_archive", [])
 
 
 def test_stress_and_patterns_are_strict(spark):
@@ -69,6 +70,9 @@ def test_stress_and_patterns_are_strict(spark):
     for pattern in ("(?=100)", r"\p{Digit}*", "0?"):
         with pytest.raises(Exception, match="empty string"):
             pattern_densities(silver, [pattern]).collect()
+    for pattern in ("(?=100)", "0?", "9*$", "(?<=2)"):  # on data without such a match, before it is read
+        with pytest.raises(ValueError, match="empty string"):
+            pattern_densities(silver, ["10", pattern])
 
 
 def test_batch_keys_are_utc_in_any_session(spark):
