@@ -82,17 +82,28 @@ def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for b in batches:
-            for block, counts in zip(b["block"].to_pylist(), b["counts"].to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+            for block, counts in zip(b["block"].to_pylist(), b["counts"]):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
         if sums:
-            yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["block", "counts"])
-
-    schema = "block int, counts binary"
-    total = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
-        total[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    usual = np.median(total)
-    return (total > usual + 10 * np.sqrt(usual + 1)).ravel()
+            counts = pa.array([s.tobytes() for s in sums.values()], pa.binary())
+            yield pa.record_batch([pa.array(list(sums), pa.int32()), counts, pa.array([float(np.median(s)) for s in sums.values()])], ["block", "counts", "median"])
+
+    # The counters stay with the executors; a number for each block and a bit for each counter come back.
+    counted = docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block")
+    summed = materialize(counted.mapInArrow(add, "block int, counts binary, median double"))
+    medians = [r["median"] for r in summed.select("median").collect()]
+    usual = np.median(medians) if medians else 0
+    most = usual + 10 * np.sqrt(usual + 1)
+
+    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            bits = [np.packbits(np.frombuffer(c.as_buffer(), np.int64) > most).tobytes() for c in b["counts"]]
+            yield pa.record_batch([b["block"], pa.array(bits, pa.binary())], ["block", "bits"])
+
+    common = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), bool)
+    for row in summed.select("block", "counts").mapInArrow(flag, "block int, bits binary").collect():
+        common[row["block"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+    return common.ravel()
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:

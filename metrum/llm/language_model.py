@@ -33,7 +33,8 @@ SMOOTHING = 6.0
 FREQUENT_WORDS = 500_000
 _SPACE, _END, _START = 32, 10, 11
 END_TOKEN = int(mix(np.array([1], np.uint64), 99).view(np.int64)[0])
-_FLUSH = 3_000_000
+# Codes that a worker counts at once, 16 bytes each.
+_HELD = 2_000_000
 
 _SIGN = np.arange(256, dtype=np.uint8)
 _SIGN[65:91] += 32
@@ -49,27 +50,33 @@ def signs_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return signs[(signs != _SPACE) | after_word]
 
 
-def _counted(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if counts is None:
-        return np.unique(codes, return_counts=True)
-    names, where = np.unique(codes, return_inverse=True)
-    return names, np.bincount(where, counts, len(names)).astype(np.int64)
+def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, with its counts added up."""
+    if not len(codes):
+        return codes, counts
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.add.reduceat(counts[order], first)
 
 
 class _Counter:
-    """Counts of 64-bit codes, merged now and then."""
+    """Counts of 64-bit codes; holds at most about ``_HELD`` codes and those of one run of texts."""
 
     def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
 
+    def __len__(self) -> int:
+        return sum(len(codes) for codes, _ in self.parts)
+
     def add(self, codes: np.ndarray) -> None:
-        self.parts.append(_counted(codes))
-        if len(self.parts) > 32:
+        self.parts.append(np.unique(codes, return_counts=True))
+        if len(self) > _HELD:
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        if self.parts:
-            self.parts = [_counted(np.concatenate([c for c, _ in self.parts]), np.concatenate([n for _, n in self.parts]))]
+        if len(self.parts) > 1:
+            self.parts = [_merged(*(np.concatenate(column) for column in zip(*self.parts)))]
         return self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
@@ -101,8 +108,9 @@ def gather_counts(texts: DataFrame) -> DataFrame:
                 for i in range(DEPTH + 1):
                     codes = codes << np.uint64(8) | signs[i:len(signs) - DEPTH + i]
                 counters["g"].add(codes[signs[DEPTH:] != _START])
-            if sum(len(c) for k in counters.values() for c, _ in k.parts) > _FLUSH:
-                if sum(len(k.merge()[0]) for k in counters.values()) > _FLUSH:
+                del signs, codes
+                # What merging did not bring down is passed on.
+                if max(map(len, counters.values())) > _HELD // 2 and max(len(c.merge()[0]) for c in counters.values()) > _HELD // 2:
                     yield from rows(counters)
         yield from rows(counters)
 
