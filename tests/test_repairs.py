@@ -131,6 +131,12 @@ def test_a_cut_off_write_loses_nothing(spark, scratch):
     replace_batches(rows("a"), store, ["b1"])  # as if the second half had not been written
     replace_batches(rows("a", "b", "c"), store, ["b1"])  # the same micro-batch, repeated
     assert sorted(r["path"] for r in read_store(spark, store, schema).collect()) == ["a", "b", "c"]
+    # As if a write had stopped before its version was entered: readers keep the last complete one.
+    half = rows("x").withColumn("version", F.lit("9" * 20))
+    half.write.mode("append").partitionBy("batch_id", "version").parquet(store)
+    assert sorted(r["path"] for r in read_store(spark, store, schema).collect()) == ["a", "b", "c"]
+    replace_batches(rows(), store, ["b1"])
+    assert read_store(spark, store, schema).count() == 0
 
 
 def test_text_job_on_a_folder_with_and_without_an_estimator(spark, scratch):
