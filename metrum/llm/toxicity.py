@@ -20,7 +20,13 @@ from metrum.sources.tables import read_table
 
 BUCKETS = 1 << 18
 FACTORS = 4
+# A term enters the vocabulary if its chi-square with the label reaches the first number, or with
+# another term if that of the pair exceeds what each of the two reaches alone by the second.
 CHI_SQUARE = 15.0
+PAIR_CHI_SQUARE = 40.0
+# Terms are paired if they stand in this share, and this number, of the toxic texts.
+PAIRED_SHARE = 0.02
+PAIRED_TEXTS = 5
 # Labelled texts the model is fitted on at most: those whose ids have the smallest hash.
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
@@ -39,6 +45,43 @@ def hashed_terms(texts: pa.Array, buckets: int = BUCKETS) -> Iterator[np.ndarray
             yield np.unique(terms[a:b])
 
 
+def chi_square(toxic: np.ndarray, every: np.ndarray, rows: int, toxic_rows: float) -> np.ndarray:
+    """Chi-square, corrected for continuity, between the label and what stands in ``every`` rows, ``toxic`` of them toxic."""
+    expected = every * (toxic_rows / rows)
+    spread = expected * (1 - every / rows) * (1 - toxic_rows / rows)
+    return (np.abs(toxic - expected) - 0.5).clip(0) ** 2 / np.maximum(spread, 1e-9)
+
+
+def telling_terms(rows: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+    """Which terms tell something about the label, alone or together with one other term."""
+    count = lambda pick: np.bincount(np.concatenate([np.zeros(0, np.int64), *(rows[i] for i in pick)]), minlength=buckets)
+    n, toxic_rows = len(rows), np.flatnonzero(labels == 1)
+    n1 = max(len(toxic_rows), 1)
+    toxic, every = count(toxic_rows), count(range(n))
+    alone = chi_square(toxic, every, n, n1)
+    known = alone >= CHI_SQUARE
+    terms = np.flatnonzero(toxic >= max(PAIRED_TEXTS, PAIRED_SHARE * n1))
+    place = np.full(buckets, -1)
+    place[terms] = np.arange(len(terms))
+    held = np.zeros((n, len(terms)), bool)
+    for i, row in enumerate(rows):
+        at = place[row]
+        held[i, at[at >= 0]] = True
+    for a in range(0, len(terms), 256):
+        some = slice(a, a + 256)
+        together = {1: 0, 0: 0}  # rows that hold both terms, by label
+        for label in together:
+            of_label = np.flatnonzero((labels == 1) == label)
+            for b in range(0, len(of_label), 2048):
+                part = held[of_label[b:b + 2048]].astype(np.float32)
+                together[label] = together[label] + part[:, some].T @ part
+        both = chi_square(together[1], together[0] + together[1], n, n1)
+        more = both >= np.maximum(alone[terms[some]][:, None], alone[terms]) + PAIR_CHI_SQUARE
+        i, j = np.nonzero(more & (together[1] >= PAIRED_TEXTS))
+        known[terms[a + i]] = known[terms[j]] = True
+    return known
+
+
 class FactorizationMachine:
     """Logistic factorization machine over sets of terms, trained by Adagrad on weighted rows."""
 
@@ -61,13 +104,8 @@ class FactorizationMachine:
         return self.bias + linear + ((total * total).sum(1) - squares) / 2, terms, owner, total
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: float = 0.3, decay: float = 1e-4, batch: int = 64, seed: int = 1) -> None:
-        """Learn from ``rows``; the vocabulary is the terms whose chi-square with the label reaches ``CHI_SQUARE``."""
-        count = lambda pick: np.bincount(np.concatenate([np.zeros(0, np.int64), *(rows[i] for i in pick)]), minlength=len(self.weights))
-        n, n1 = len(rows), max(labels.sum(), 1)
-        both, every = count(np.flatnonzero(labels == 1)), count(range(n))
-        expected = every * n1 / n
-        spread = expected * (1 - every / n) * (1 - n1 / n)
-        self.known = (np.abs(both - expected) - 0.5).clip(0) ** 2 >= CHI_SQUARE * np.maximum(spread, 1e-9)
+        """Learn from ``rows``; the vocabulary is what ``telling_terms`` finds in them."""
+        self.known = telling_terms(rows, labels, len(self.weights))
         rng, positive = np.random.default_rng(seed), max(labels.mean(), 1e-6)
         balance = np.where(labels == 1, 0.5 / positive, 0.5 / max(1 - positive, 1e-6))
         seen = np.full(len(self.weights), 1e-2), np.full(self.vectors.shape, 1e-2)
@@ -133,7 +171,11 @@ def toxicity(text: str | Column, model: FactorizationMachine) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns.
+
+    Null and empty texts score like any text without terms, so they stay unless
+    most of the labelled texts are toxic.
+    """
     return docs.where(toxicity(docs["text"], model) < threshold)
 
 

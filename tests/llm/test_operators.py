@@ -184,6 +184,22 @@ def test_toxicity_on_unseen_texts(spark):
     assert table.limit(1).select(toxicity.toxicity("text", empty)).first()[0] == 0.5
 
 
+def test_toxicity_learns_pairs_that_are_harmless_alone():
+    # Made-up rows: terms 1 to 4 are as frequent in toxic rows as elsewhere, only their pairs tell.
+    rng = np.random.default_rng(5)
+    pairs = rng.random((3000, 2)) < 0.5
+    rows = [np.unique([1 if a else 2, 3 if b else 4, *rng.integers(10, 100, 12)]) for a, b in pairs]
+    labels = (pairs[:, 0] == pairs[:, 1]).astype(float)
+    right = {}
+    for kind in ("pairs", "additive"):
+        model = toxicity.FactorizationMachine(buckets=128)
+        if kind == "additive":
+            model.vectors[:] = 0  # stay zero, as each one's slope is a sum of others
+        model.fit(rows[:2000], labels[:2000])
+        right[kind] = ((model.predict(rows[2000:]) >= 0.5) == (labels[2000:] == 1)).mean()
+    assert right["pairs"] > 0.98 and right["additive"] < 0.6
+
+
 def test_quality_on_unseen_texts(spark):
     # Made-up texts: shouting with signs is of low quality.
     made = [(i, t if i % 3 else t.upper().replace(" ", "!! "), int(i % 3 > 0)) for i, t in enumerate(texts(4, 300, 60)[:400])]
