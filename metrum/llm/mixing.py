@@ -3,15 +3,16 @@
 Every document gets a random-looking key that depends only on its own
 content.  Inside a source, documents are ordered by that key; prefix sums of
 their word counts, computed per key range and then inside the one range that
-holds the cut, tell where the source's budget ends.  A source whose budget
-exceeds its size is repeated whole before the cut applies.
+holds the cut, tell where the source's budget ends.  The document at the cut
+gives its first words, as many as still fit.  A source whose budget exceeds its
+size is repeated whole before the cut applies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrum.session import materialize, sized_for_broadcast
@@ -20,7 +21,6 @@ from metrum.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
-FILLS = 3
 _RANGE_BITS = 51  # the upper 12 of 63 key bits choose one of 4096 key ranges
 
 
@@ -60,11 +60,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
 def source_cuts(counts: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """How often each source is taken whole, and up to which key once more.
 
-    Returns ``source``, ``source_size``, ``target``, ``epochs``, ``cut_key``
-    and ``fill_keys``: the cut falls before the first document that exceeds the
-    budget, and the largest later documents that still fit, at most ``FILLS``,
-    close the gap.  Documents stay whole.  Rows that are equal in id and text
-    share a key and stay together.
+    Returns ``source``, ``source_size``, ``target``, ``epochs``, ``cut_key`` and
+    ``cut_words``: documents with a lower key are taken whole once more, and of the
+    one with ``cut_key`` the first ``cut_words`` words, which end the budget.  Rows
+    equal in id and text share a key; at the cut each gives the same number of
+    words, so the source may stay short of its target by less than a word a row.
     """
     ranges = counts.groupBy("source", F.shiftright("key", _RANGE_BITS).alias("range")).agg(F.sum("size").alias("words"))
     ranges = materialize(ranges)
@@ -85,57 +85,54 @@ def source_cuts(counts: DataFrame, weights: Sequence[float] = WEIGHTS, max_epoch
         sized_for_broadcast(materialize(cut)),
         F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("key", _RANGE_BITS) == F.col("r")),
     )
-    up_to_here = F.col("before") + F.sum("size").over(Window.partitionBy("s").orderBy("key", "doc_id"))
-    fits = F.col("used") <= F.col("rest")
+    # Repeated rows count together, so that one row repeated very often is one row here.
+    keys = inside.groupBy("s", "key").agg(F.sum("size").alias("words"), F.count("*").alias("rows"), F.min("before").alias("before"), F.min("rest").alias("rest"))
+    earlier = F.col("before") + F.sum("words").over(Window.partitionBy("s").orderBy("key")) - F.col("words")
     cuts = materialize(
-        inside.withColumn("used", up_to_here).groupBy("s").agg(
-            F.coalesce(F.max(F.when(fits, F.col("key"))), F.shiftleft(F.min("r"), _RANGE_BITS) - 1).alias("cut_key"),
-            (F.min("rest") - F.coalesce(F.max(F.when(fits, F.col("used"))), F.min("before"))).alias("gap"),
-        )
+        keys.withColumn("earlier", earlier).where("rest > earlier and rest <= earlier + words")
+        .select("s", F.col("key").alias("cut_key"), F.floor((F.col("rest") - F.col("earlier")) / F.col("rows")).alias("cut_words"))
     )
-    cuts = cuts.withColumn("fill_keys", F.array().cast("array<bigint>"))
-    for _ in range(FILLS):
-        fill = (
-            counts.join(sized_for_broadcast(cuts), F.col("source").eqNullSafe(F.col("s")))
-            .where("key > cut_key and size > 0 and size <= gap and not array_contains(fill_keys, key)")
-            .groupBy("s").agg(F.max(F.struct("size", "key")).alias("fill"))
-            .select(F.col("s").alias("f"), "fill")
-        )
-        cuts = materialize(
-            cuts.join(fill, F.col("s").eqNullSafe(F.col("f")), "left").select(
-                "s", "cut_key", (F.col("gap") - F.coalesce("fill.size", F.lit(0))).alias("gap"),
-                F.when(F.col("fill").isNull(), F.col("fill_keys")).otherwise(F.array_append("fill_keys", F.col("fill.key"))).alias("fill_keys"),
-            )
-        )
     return materialize(
-        targets.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        targets.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("s")), "left").select(
             "source", "source_size", "target", "epochs", F.coalesce("cut_key", F.lit(-1)).alias("cut_key"),
-            F.coalesce("fill_keys", F.array().cast("array<bigint>")).alias("fill_keys"),
+            F.coalesce("cut_words", F.lit(0)).alias("cut_words"),
         )
     )
 
 
-def copies_taken(max_epochs: int = MAX_EPOCHS):
-    """Copies of a document with ``key`` that the mix takes, given its source's cut."""
-    again = (F.col("key") <= F.col("cut_key")) | F.array_contains("fill_keys", F.col("key"))
-    return F.least(F.col("epochs") + again.cast("long"), F.lit(max_epochs))
+def whole_copies() -> Column:
+    """How often the mix takes a document with ``key`` whole, given its source's cut."""
+    return F.col("epochs") + (F.col("key") < F.col("cut_key")).cast("long")
+
+
+def words_at_cut() -> Column:
+    """Words that the mix takes beside the whole copies; 0 for all documents but the one at the cut."""
+    return F.when(F.col("key") == F.col("cut_key"), F.col("cut_words")).otherwise(0)
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """A text up to the end of its ``n``-th word, with its white space."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), n.cast("int")), "")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """The mixed collection: every document as often as the mix takes it.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are
-    returned unchanged, whatever their names.  Null and empty texts count no
+    returned, whatever their names, unchanged but for the text of one document
+    a source: where the budget ends inside it, one copy holds only its first words.  Null and empty texts count no
     words and follow their key like any other.  A null source is a source of
     its own.  The same rows always give the same mix; no rows give no rows.
     """
-    cuts = source_cuts(materialize(word_counts(docs)), weights, max_epochs).select("source", "epochs", "cut_key", "fill_keys")
+    cuts = source_cuts(materialize(word_counts(docs)), weights, max_epochs).select("source", "epochs", "cut_key", "cut_words")
     packed = docs.select(F.struct("*").alias("doc"), F.col("source").alias("doc_source"), _key().alias("key"))
+    copies = whole_copies() + (words_at_cut() > 0).cast("long")
+    text = F.when(F.col("copy") > F.col("whole"), first_words(F.col("doc.text"), F.col("part"))).otherwise(F.col("doc.text"))
     return (
         packed.join(sized_for_broadcast(cuts), F.col("doc_source").eqNullSafe(F.col("source")))
-        .select("doc", F.explode(F.sequence(F.lit(1), F.greatest(copies_taken(max_epochs), F.lit(1)))).alias("copy"),
-                copies_taken(max_epochs).alias("copies"))
-        .where("copy <= copies").select("doc.*")
+        .select("doc", whole_copies().alias("whole"), words_at_cut().alias("part"),
+                F.explode(F.when(copies > 0, F.sequence(F.lit(1).cast("long"), copies))).alias("copy"))
+        .select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
     )
 
 
@@ -144,5 +141,5 @@ def mixed_words(spark: SparkSession, root: str) -> DataFrame:
     counts = materialize(word_counts(read_table(spark, root, "documents")))
     cuts = source_cuts(counts).withColumnRenamed("source", "s")
     return counts.join(sized_for_broadcast(cuts), F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies_taken()).alias("taken"), "source",
+        "doc_id", "size", "source_size", "target", (F.col("size") * whole_copies() + words_at_cut()).alias("taken"), "source",
     )

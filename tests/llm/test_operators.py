@@ -116,12 +116,29 @@ def test_the_mix_meets_its_targets_and_repeats_exactly(spark, docs):
     counts = mixing.word_counts(many)
     cuts = mixing.source_cuts(counts)
     taken = mixing.mix_sources(many).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("w"))).alias("taken")).join(cuts, "source")
-    assert all(abs(r["taken"] - r["target"]) <= 17 for r in taken.collect())
+    assert all(0 <= r["target"] - r["taken"] < 1 for r in taken.collect())
     mixed = mixing.mix_sources(docs)
     assert mixed.columns == docs.columns
     assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, mixing.mix_sources(docs.repartition(3)).collect()))
 
 
+def test_the_mix_cuts_inside_a_long_document_and_counts_repeated_rows(spark):
+    # "a" is one long text among short ones, "b" one row that stands there 40 times, "c" has no words.
+    rows = [(0, " x\ty\n" * 500, "a"), *((i, "one two  three", "a") for i in range(1, 30)), *[(99, "v w x y z", "b")] * 40, (100, None, "c"), (101, " ", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Words that a source must end with: 1287 are shared out, and "b" is full at three times its 200.
+    for weights in ((5.0, 2.0), (1.0, 5.0), (1.0, 1.0)):
+        cuts = {r["source"]: r for r in mixing.source_cuts(mixing.word_counts(table), weights).collect()}
+        assert sum(r["target"] for r in cuts.values()) == pytest.approx(1287)
+        taken, seen = Counter(), Counter()
+        for doc_id, text, source in mixing.mix_sources(table, weights).collect():
+            taken[source] += len((text or "").split())
+            seen[doc_id] += len((text or "").split())
+            assert any(t == text or (t or "").startswith(text or "-") for i, t, _ in rows if i == doc_id)
+        assert 0 <= cuts["a"]["target"] - taken["a"] < 1 and 0 <= cuts["b"]["target"] - taken["b"] < 40
+        assert all(seen[i] <= 3 * sum(len((t or "").split()) for j, t, _ in rows if i == j) for i in seen)
+
+
 def test_shards_are_even_gapless_and_move_little(spark, docs, scratch):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
     first = sharding.shard_documents(many, 6, scratch, 1).collect()
