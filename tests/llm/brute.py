@@ -57,3 +57,36 @@ def repeated_passages(rows, n):
                     stretches.append([p, p + n])
         found.update((rows[i][0], a, b - a) for a, b in stretches)
     return found
+
+
+def url_verdicts(urls, rules, named=5, blocked_branches=5, prior_branches=10, reject=0.7, significant=1.96):
+    """(host, path, verdict, template) of each well-formed url, by the rules or by its host's templates."""
+    parts = []
+    for url in urls:
+        host, slash, path = url.split("://", 1)[1].partition("/")
+        fits = [(len(d + p), v) for v, d, p in rules if ("." + host).endswith("." + d) and (slash + path).startswith(p)]
+        parts.append((host, slash + path, max(fits)[1] if fits else None))
+    places = Counter((host, i, name) for host, path, _ in parts for i, name in enumerate(path[1:].split("/")))
+    templates, labels = [], defaultdict(lambda: defaultdict(list))
+    for host, path, verdict in parts:
+        names = path[1:].split("/")
+        kept = [places[host, i, name] >= named for i, name in enumerate(names)]
+        templates.append("/".join(name if k else "*" for name, k in zip(names, kept)))
+        if verdict:
+            labels[host, templates[-1]][tuple(names[:kept.index(False) + 1 if False in kept else None])].append(verdict == "block")
+    counts = {key: (len(b), sum(map(all, b.values()))) for key, b in labels.items()}
+    prior = (sum(k for _, k in counts.values()) + 1) / (sum(n for n, _ in counts.values()) + 2)
+    rejected = set()
+    for host in {host for host, _ in counts}:
+        groups = []
+        for share, template, n, k in sorted((k / n, t, n, k) for (h, t), (n, k) in counts.items() if h == host):
+            if groups:
+                share0, _, n0, k0 = groups[-1][-1]
+                p = (k + k0 + 1) / (n + n0 + 2)
+            if not groups or share - share0 > significant * (p * (1 - p) * (1 / n + 1 / n0)) ** 0.5:
+                groups.append([])
+            groups[-1].append((share, template, n, k))
+        for group in groups:
+            purity = (sum(g[3] for g in group) + prior_branches * prior) / (sum(g[2] for g in group) + prior_branches)
+            rejected |= {(host, t) for _, t, n, k in group if purity >= reject and k >= blocked_branches and 2 * k > n}
+    return [(h, p, v or ("block" if (h, t) in rejected else "allow"), t) for (h, p, v), t in zip(parts, templates)]

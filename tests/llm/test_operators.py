@@ -267,6 +267,29 @@ def test_urls_by_rule_and_by_template(spark):
     assert url_filter.judge_urls(table.limit(0)).count() == 0
 
 
+def test_url_templates_equal_brute_force(spark):
+    rng = random.Random(8)
+    folders = ["a", "b", "c", "es", "shop", *(f"x{i}" for i in range(40))]
+    urls = [f"http://{rng.choice(['h.org', 'k.net', 'm.net'])}/" + "/".join(
+        [rng.choice(folders[:5] if rng.random() < 0.7 else folders), *(rng.choice(["old", "new", f"bad{i}", f"n{i}"]) for _ in range(rng.randint(0, 5)))]
+    ) for i in range(3000)]
+    rules = [("block", "net", "/es/"), ("block", "h.org", "/a/bad"), ("block", "net", "/shop/bad"), ("allow", "h.org", "/b/"), ("allow", "net", "/shop/old/")]
+    want = brute.url_verdicts(urls, rules)
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id")
+    assert [(r["host"], r["path"], r["verdict"], r["template"]) for r in got.collect()] == want
+    by_rule = {("block", True), ("block", False), ("allow", False)}
+    assert {(r["verdict"], r["rule"] is not None) for r in got.collect()} >= by_rule
+
+
+def test_a_blocked_folder_does_not_condemn_the_folders_beside_it(spark):
+    for sections, pages in ((30, 50), (10, 150), (200, 3)):
+        urls = [(i, f"http://many.net/{'es' if i % sections == 0 else f's{i % sections}'}/{i}") for i in range(sections * pages)]
+        judged = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"))
+        assert judged.where("verdict = 'block'").count() == pages == judged.where("rule = 'net/es/'").count()
+    deep = [(0, "http://deep.net/" + "a/" * 50_000)]
+    assert url_filter.judge_urls(spark.createDataFrame(deep, "page_id long, url string")).first()["verdict"] == "allow"
+
+
 def test_the_pipeline_stages_on_odd_and_on_no_documents(spark, docs, small_root):
     docs = docs.withColumn("lang", F.lit(None).cast("string"))
     for name, stage in corpus_pipeline.STAGES:
