@@ -53,13 +53,22 @@ def chi_square(toxic: np.ndarray, every: np.ndarray, rows: int, toxic_rows: floa
 
 
 def telling_terms(rows: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """Which terms tell something about the label, alone or together with one other term."""
+    """Which terms tell something about the label, alone or together with one other term.
+
+    For pairs, rows with the same terms count once, so that many copies of a text prove nothing.
+    """
     count = lambda pick: np.bincount(np.concatenate([np.zeros(0, np.int64), *(rows[i] for i in pick)]), minlength=buckets)
     n, toxic_rows = len(rows), np.flatnonzero(labels == 1)
     n1 = max(len(toxic_rows), 1)
     toxic, every = count(toxic_rows), count(range(n))
     alone = chi_square(toxic, every, n, n1)
     known = alone >= CHI_SQUARE
+    differing = sorted({(row.tobytes(), label): i for i, (row, label) in enumerate(zip(rows, labels))}.values())
+    rows, labels = [rows[i] for i in differing], labels[differing]
+    n, toxic_rows = len(rows), np.flatnonzero(labels == 1)
+    n1 = max(len(toxic_rows), 1)
+    toxic, every = count(toxic_rows), count(range(n))
+    alone = chi_square(toxic, every, n, n1)
     terms = np.flatnonzero(toxic >= max(PAIRED_TEXTS, PAIRED_SHARE * n1))
     place = np.full(buckets, -1)
     place[terms] = np.arange(len(terms))
@@ -134,22 +143,34 @@ class FactorizationMachine:
 def train(labelled: DataFrame) -> FactorizationMachine:
     """Fit the model on ``doc_id``, ``text`` and ``label`` (0 or 1), a bounded number of rows.
 
-    Only hashed terms reach the place where the model is fitted, once for each
-    id.  Without rows the model scores 0.5.
+    Only hashed terms, once for each id, reach the task that fits the model, and only
+    the fitted terms leave it.  Without rows the model scores 0.5.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.record_batch([b["doc_id"], pa.array(list(hashed_terms(b["text"])), pa.list_(pa.int64())), b["label"]], ["doc_id", "terms", "label"])
+            yield pa.record_batch([b["doc_id"], pa.array(list(hashed_terms(b["text"])), pa.list_(pa.int32())), b["label"]], ["doc_id", "terms", "label"])
 
-    kind = labelled.schema["doc_id"].dataType.simpleString()
-    reduced = labelled.select("doc_id", "text", "label").mapInArrow(reduce, f"doc_id {kind}, terms array<bigint>, label int")
-    rows = reduced.groupBy("doc_id").agg(F.min(F.struct("terms", "label")).alias("r")).orderBy("doc_id").select("r.*").toArrow()
-    model = FactorizationMachine()
-    if len(rows):
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
         terms = rows["terms"].combine_chunks()
         ends, flat = terms.offsets.to_numpy(), terms.values.to_numpy()
+        model = FactorizationMachine()
         model.fit([flat[a:b] for a, b in zip(ends[:-1], ends[1:])], rows["label"].to_numpy().astype(float))
+        known = np.flatnonzero(model.known)
+        return pa.table({"bias": [float(model.bias)], "terms": [known], "weights": [model.weights[known]], "vectors": [model.vectors[known].ravel()]})
+
+    kind = labelled.schema["doc_id"].dataType.simpleString()
+    reduced = labelled.select("doc_id", "text", "label").mapInArrow(reduce, f"doc_id {kind}, terms array<int>, label int")
+    rows = reduced.groupBy("doc_id").agg(F.min(F.struct("terms", "label")).alias("r")).select("doc_id", "r.*")
+    fitted = rows.groupBy().applyInArrow(fit, "bias double, terms array<bigint>, weights array<float>, vectors array<float>").toArrow()
+    model = FactorizationMachine()
+    if len(fitted):
+        known, weights, vectors = (fitted[c].combine_chunks().values.to_numpy() for c in ("terms", "weights", "vectors"))
+        model.bias = fitted["bias"][0].as_py()
+        model.known[known] = True
+        model.weights[known] = weights
+        model.vectors[known] = vectors.reshape(len(known), -1)
     return model
 
 
