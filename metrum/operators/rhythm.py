@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metrum.functions.stress import FEET, FOOT_NAMES
 from metrum.functions.text import LINE_MARK
+from metrum.operators.scan import join_tokens
 
 # Position digits written as letters, so that they cannot be taken for stresses.
 _DIGITS, _LETTERS = "0123456789", "ABCDEFGHIJ"
@@ -20,8 +21,7 @@ _DIGITS, _LETTERS = "0123456789", "ABCDEFGHIJ"
 
 def file_strings(scored: DataFrame, token: Column) -> DataFrame:
     """``path`` and ``tokens``: what ``token`` writes for each scored token, joined in reading order."""
-    parts = F.array_sort(F.collect_list(F.struct("pos", token.alias("written"))))
-    return scored.groupBy("path").agg(F.array_join(F.transform(parts, lambda t: t["written"]), "").alias("tokens"))
+    return join_tokens(scored, {"tokens": (token, "")}).drop("n_tokens")
 
 
 def passages(scored: DataFrame, rhythm: str) -> DataFrame:

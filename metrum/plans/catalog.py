@@ -16,7 +16,7 @@ NO_LANGUAGE = "und"
 
 def catalogued_profiles(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``filename``, ``dens_*``, ``language``, ``genre`` of every file; what the catalogue lacks is null."""
-    profiles = scanned_files(spark, root, keep=("path", "filename")).select("path", "filename", *foot_densities(F.col("stress")))
+    profiles = scanned_files(spark, root, keep=("path", "filename"), text=False).select("path", "filename", *foot_densities(F.col("stress")))
     return profiles.join(read_table(spark, root, "text_catalog").select("filename", "language", "genre"), "filename", "left")
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from metrum.functions.stress import foot_densities
 from metrum.functions.text import clean_text
+from metrum.operators.scan import join_tokens
 from metrum.operators.tokens import file_tokens
+from metrum.plans.text import foot_profile
 from metrum.sources.bronze import latest_files
 from tests.helpers import T0, bronze, silver
 
@@ -106,3 +108,17 @@ def test_result_does_not_depend_on_partitioning(spark):
         return sorted(assemble(score_tokens(looked)).select("path", "stress").collect())
 
     assert run(df) == run(df.repartition(13)) == run(df.coalesce(1))
+
+
+def test_tokens_are_joined_in_reading_order_however_they_are_dealt(spark):
+    rows = [(f"f{f}", line, pos, f"w{line}.{pos}") for f in range(300) for line in range(3) for pos in range(f % 4 + 1)]
+    toks = spark.createDataFrame(rows, "path string, line int, pos int, word string")
+    want = {f"f{f}": ("|".join(f"w{line}.{pos}" for line in range(3) for pos in range(f % 4 + 1)), 3 * (f % 4 + 1)) for f in range(300)}
+    for dealt in (toks, toks.repartition(7), toks.orderBy("pos", "path"), toks.orderBy(F.desc("path"), F.desc("pos"))):
+        joined = join_tokens(dealt, {"words": (F.col("word"), "|")}, order=("line", "pos"))
+        assert {r["path"]: (r["words"], r["n_tokens"]) for r in joined.collect()} == want
+
+
+def test_files_are_gathered_from_pieces_not_from_single_tokens(spark, small_root):
+    plan = foot_profile(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan.split("collect_list")[-1] and "posexplode" in plan.split("MapInArrow")[-1]
