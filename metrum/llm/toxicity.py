@@ -170,7 +170,7 @@ def train(labelled: DataFrame) -> FactorizationMachine:
         model.bias = fitted["bias"][0].as_py()
         model.known[known] = True
         model.weights[known] = weights
-        model.vectors[known] = vectors.reshape(len(known), -1)
+        model.vectors[known] = vectors.reshape(len(known), model.vectors.shape[1])
     return model
 
 
