@@ -10,6 +10,7 @@ from metrum.operators.model import apply_model
 from metrum.plans import jobs, text
 from metrum.plans.lexicon import append_dictionary
 from metrum.sources.tables import read_table
+from metrum.streaming import common
 from tests.helpers import DICTIONARY, bronze, dictionary
 from tests.oracle import assert_same
 
@@ -88,3 +89,13 @@ def test_a_callers_model_skips_words_it_fails_on(spark):
 
     words = spark.createDataFrame([("zorb",), ("plonka",), ("psst",), ("none",), (None,)], "word string")
     assert sorted(map(tuple, apply_model(words, model).collect())) == [("plonka", "10"), ("psst", ""), ("zorb", "1")]
+
+
+def test_a_stream_store_gets_one_file_for_each_small_batch(spark, scratch):
+    rows = spark.range(400).selectExpr("id", "concat('b', id % 5) batch_id").repartition(8)
+    batches = [f"b{i}" for i in range(5)]
+    common.replace_batches(rows, f"{scratch}/store", batches)
+    common.upsert_files(spark, rows, f"{scratch}/arrivals")
+    for store in ("store", "arrivals"):
+        stored = spark.read.parquet(f"{scratch}/{store}")
+        assert stored.count() == 400 and len(stored.inputFiles()) == 5
