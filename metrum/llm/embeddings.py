@@ -3,7 +3,8 @@
 Spherical k-means deals the vectors into cells.  Beside its home cell, a vector
 visits each cell that may hold a similar vector: two vectors on different sides
 of the border between two centres are at least as far apart as each is from the
-border.  Inside a cell, blocks of vectors are compared by matrix products.
+border.  Inside a cell, blocks of vectors are compared by matrix products; visitors
+meet only the vectors at home there.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrum.llm.components import connected_components
-from metrum.session import materialize
+from metrum.session import materialize, sized_for_broadcast
 from metrum.sources.tables import read_table
 
 # Vectors the centres are fitted on at most (those with the smallest hash); every vector is assigned to a cell.
 FIT_VECTORS = 10_000
-CELL_VECTORS = 4_000
+# Vectors of the largest label for each cell: vectors without structure visit half of all cells, so cells are few and large.
+CELL_VECTORS = 8_000
 MAX_CELLS = 1_000
-BLOCK_VECTORS = 2_000
+BLOCK_VECTORS = 16_000
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -56,22 +58,25 @@ def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> t
     return home, *np.nonzero(visits)
 
 
-def similar_vectors(vectors: np.ndarray, home: np.ndarray, side: np.ndarray, weight: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_vectors(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, home: np.ndarray, weight: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Summed weight of the vectors linked with each, and the first vector of its component.
 
-    Two visitors are not compared here, as they meet elsewhere.  With two
-    blocks (``side`` 0 and 1) vectors are compared across only.
+    Compares the vectors numbered in ``rows``, all at home, with those in ``columns``.
+    Two vectors at home meet once from each side, so a link counts for the row only; a
+    visitor is never a row, so its links count for both.
     """
     links, root = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
-    two_sided = side.any()
-    for at in range(0, len(vectors), 256):
-        rows = slice(at, at + 256)
-        linked = (vectors[rows] @ vectors.T >= cosine) & (home[rows][:, None] | home)
-        linked &= (side[rows][:, None] != side) if two_sided else True
-        linked[np.arange(len(linked)), np.arange(at, at + len(linked))] = False
-        links[rows] = linked @ weight
-        for i in np.flatnonzero(linked.any(1)):
-            roots = np.unique(root[np.append(np.flatnonzero(linked[i]), at + i)])
+    others = vectors[columns].T
+    for at in range(0, len(rows), 256):
+        i, j = np.nonzero(vectors[rows[at : at + 256]] @ others >= cosine)
+        a, b = rows[at + i], columns[j]
+        a, b = a[a != b], b[a != b]
+        guest = ~home[b]
+        np.add.at(links, a, weight[b])
+        np.add.at(links, b[guest], weight[a[guest]])
+        starts = np.flatnonzero(np.diff(a, prepend=-1))
+        for one, linked in zip(a[starts], np.split(b, starts[1:])):
+            roots = np.unique(root[np.append(linked, one)])
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
     return links, root
@@ -98,46 +103,52 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, cell_vector
         )
     )
     shape = classes.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length, total = shape or (1, 0)
+    length = shape["n"] if shape else 1
+    labels = sized_for_broadcast(materialize(classes.groupBy("label").agg(F.count("*").alias("in_label"))))
+    largest = labels.agg(F.max("in_label")).first()[0] or 0
     sample = classes.where(F.size("embedding") == length).orderBy("key").limit(FIT_VECTORS).select("embedding").toArrow()
     fitted = unit_vectors(sample["embedding"]) if len(sample) else np.ones((1, length))
-    cells = min(MAX_CELLS, max(1, total // cell_vectors), len(fitted))
+    cells = min(MAX_CELLS, max(1, largest // cell_vectors), len(fitted))
     centres = vectors.sparkSession.sparkContext.broadcast(spherical_kmeans(fitted, cells))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sizes = np.diff(b["embedding"].offsets.to_numpy())
-            fits = np.flatnonzero(sizes == length)
-            odd = np.flatnonzero(sizes != length)  # vectors of another length have a cell for each length
+            # Vectors of another length have a cell for each length, and a label that fills no cell is not divided.
+            split = (sizes == length) & (b["in_label"].to_numpy() > cell_vectors)
+            whole, fits = np.flatnonzero(~split), np.flatnonzero(split)
             units = unit_vectors(b["embedding"].take(pa.array(fits))) if len(fits) else np.zeros((0, length))
             home, guest, cell = cells_to_visit(units, centres.value, cosine)
-            out = b.take(pa.array(np.concatenate([fits, odd, fits[guest]])))
-            where = np.concatenate([home, -sizes[odd].astype(np.int64), cell])
+            out = b.drop_columns("in_label").take(pa.array(np.concatenate([fits, whole, fits[guest]])))
+            where = np.concatenate([home, np.where(sizes[whole] == length, 0, -sizes[whole].astype(np.int64)), cell])
             at_home = np.arange(len(where)) < len(b)
             yield pa.record_batch([*out.columns, pa.array(where), pa.array(at_home)], [*out.schema.names, "cell", "home"])
 
     kind = dict(vectors.dtypes)
-    dealt = classes.select("key", "label", "embedding", "copies").mapInArrow(
+    dealt = classes.join(labels, "label").select("key", "label", "embedding", "copies", "in_label").mapInArrow(
         deal, f"key bigint, label {kind['label']}, embedding {kind['embedding']}, copies bigint, cell bigint, home boolean"
     )
-    blocks = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))
+    in_blocks = lambda n: F.ceil(n / block_vectors).cast("int")
+    blocks = dealt.groupBy("label", "cell").agg(in_blocks(F.count_if("home")).alias("rows"), in_blocks(F.count("*")).alias("columns"))
+    # Each block of vectors at home is a row that meets every column, a block of all vectors in the cell.
+    block = lambda n: F.pmod(F.xxhash64("key"), n).cast("int")
     pairs = (
-        dealt.join(materialize(blocks), ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        dealt.join(materialize(blocks.where("rows > 0")), ["label", "cell"])
+        .withColumns({"own_row": F.when(F.col("home"), block("rows")).otherwise(-1), "own_column": block("columns")})
+        .withColumn("place", F.explode(F.expr("""array_union(
+            if(home, transform(sequence(0, columns - 1), x -> struct(own_row as row, x as column)), array()),
+            transform(sequence(0, rows - 1), x -> struct(x as row, own_column as column)))""")))
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        side = (group["block"].to_numpy() != group["low"].to_numpy()).astype(int)
-        links, root = similar_vectors(
-            unit_vectors(group["embedding"]), group["home"].to_numpy(), side, group["copies"].to_numpy(), cosine
-        )
+        sides = [np.flatnonzero(group[f"own_{side}"].to_numpy() == group[side][0].as_py()) for side in ("row", "column")]
+        links, root = similar_vectors(unit_vectors(group["embedding"]), *sides, group["home"].to_numpy(), group["copies"].to_numpy(), cosine)
         ids, linked = group["key"].to_numpy(), links > 0
         return pa.table({"key": ids[linked], "root": ids[root][linked], "links": links[linked]})
 
     compared = materialize(
-        pairs.select("label", "cell", "low", "high", "key", "embedding", "copies", "block", "home")
-        .groupBy("label", "cell", "low", "high").applyInArrow(compare, "key bigint, root bigint, links bigint")
+        pairs.select("label", "cell", "place.*", "key", "embedding", "copies", "own_row", "own_column", "home")
+        .groupBy("label", "cell", "row", "column").applyInArrow(compare, "key bigint, root bigint, links bigint")
     )
     joined = connected_components(compared.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")
     links = compared.groupBy("key").agg(F.sum("links").alias("links"))

@@ -106,6 +106,16 @@ def test_vectors_equal_brute_force_over_many_cells_and_blocks(spark):
     assert len(links) > 500
 
 
+def test_visiting_vectors_meet_only_those_at_home():
+    near = np.array([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.05], [1.0, 0.0]])
+    vectors = near / np.linalg.norm(near, axis=1, keepdims=True)
+    home, every = np.array([True, True, True, False, False]), np.arange(5)
+    links, root = embeddings.similar_vectors(vectors, every[home], every, home, np.array([1, 2, 1, 1, 3]), 0.93)
+    # Vectors 3 and 4 are alike, but only visit: they link with 0 and 1, not with each other.
+    assert links.tolist() == [2 + 1 + 3, 1 + 1 + 3, 0, 1 + 2, 1 + 2]
+    assert root.tolist() == [0, 0, 2, 0, 0]
+
+
 def test_the_mix_meets_its_targets_and_repeats_exactly(spark, docs):
     sizes = [("a", 100), ("b", 1000), ("c", 1000), (None, 0)]
     got = {r["source"]: round(r["target"], 6) for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
