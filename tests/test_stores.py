@@ -9,6 +9,7 @@ import pytest
 from metrum.operators.model import apply_model
 from metrum.plans import jobs, text
 from metrum.plans.lexicon import append_dictionary
+from metrum.session import write_folders
 from metrum.sources.tables import read_table
 from metrum.streaming import common
 from tests.helpers import DICTIONARY, bronze, dictionary
@@ -99,3 +100,15 @@ def test_a_stream_store_gets_one_file_for_each_small_batch(spark, scratch):
     for store in ("store", "arrivals"):
         stored = spark.read.parquet(f"{scratch}/{store}")
         assert stored.count() == 400 and len(stored.inputFiles()) == 5
+
+
+def test_small_folders_are_written_by_several_tasks(spark, scratch):
+    conf, key = spark.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = conf.get(key)
+    rows = spark.range(400).selectExpr("id", "concat('b', id % 100) batch_id").repartition(8)
+    for mode, options in (("append", {}), ("overwrite", {"partitionOverwriteMode": "dynamic"})):
+        write_folders(rows, f"{scratch}/{mode}", mode=mode, **options)
+        stored = spark.read.parquet(f"{scratch}/{mode}")
+        tasks = {os.path.basename(f).split("-")[1] for f in stored.inputFiles()}
+        assert stored.count() == 400 and len(stored.inputFiles()) == 100 and len(tasks) > 1
+    assert conf.get(key) == before
