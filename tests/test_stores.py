@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrum.operators.model import apply_model
 from metrum.plans import jobs, text
 from metrum.plans.lexicon import append_dictionary
-from metrum.session import write_folders
+from metrum.session import materialize, write_folders
 from metrum.sources.tables import read_table
 from metrum.streaming import common
 from tests.helpers import DICTIONARY, bronze, dictionary
@@ -112,3 +115,18 @@ def test_small_folders_are_written_by_several_tasks(spark, scratch):
         tasks = {os.path.basename(f).split("-")[1] for f in stored.inputFiles()}
         assert stored.count() == 400 and len(stored.inputFiles()) == 100 and len(tasks) > 1
     assert conf.get(key) == before
+
+
+def test_a_materialized_result_leaves_no_shuffled_rows_on_disk(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[Path]:
+        return {f for folder in disk.localDirsString() for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    stored = materialize(spark.range(100_000).groupBy((F.col("id") % 1000).alias("k")).count())
+    waited = time.monotonic() + 30
+    while shuffled() - before and time.monotonic() < waited:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.agg(F.count("*"), F.sum("count")).first()[:] == (1000, 100_000)
