@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metrum.llm import decontamination, jaccard, mixing, sharding, toxicity
 from metrum.llm.folds import labelled_texts
-from metrum.session import scratch_path
+from metrum.session import FREE_SHUFFLES, scratch_path, setting
 from metrum.sources.tables import read_table
 
 SHARDS = 24
@@ -56,6 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with setting(spark, FREE_SHUFFLES, "true"):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metrum.operators.model import apply_model
 from metrum.plans import jobs, text
 from metrum.plans.lexicon import append_dictionary
-from metrum.session import materialize, write_folders
+from metrum.session import FREE_SHUFFLES, materialize, setting, write_folders
 from metrum.sources.tables import read_table
 from metrum.streaming import common
 from tests.helpers import DICTIONARY, bronze, dictionary
@@ -124,7 +124,8 @@ def test_a_materialized_result_leaves_no_shuffled_rows_on_disk(spark):
         return {f for folder in disk.localDirsString() for f in Path(folder).rglob("shuffle_*.data")}
 
     before = shuffled()
-    stored = materialize(spark.range(100_000).groupBy((F.col("id") % 1000).alias("k")).count())
+    with setting(spark, FREE_SHUFFLES, "true"):
+        stored = materialize(spark.range(100_000).groupBy((F.col("id") % 1000).alias("k")).count())
     waited = time.monotonic() + 30
     while shuffled() - before and time.monotonic() < waited:
         time.sleep(0.1)
